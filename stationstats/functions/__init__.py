@@ -9,6 +9,7 @@ from stationstats.functions.fields import (
     field,
     is_signed_long_text,
     line_fields,
+    signed_long,
     trim_text,
 )
 from stationstats.functions.numbers import exact_mean, java_double_text, truncated_mean
@@ -23,6 +24,7 @@ __all__ = [
     "is_signed_long_text",
     "java_double_text",
     "line_fields",
+    "signed_long",
     "trim_text",
     "truncated_mean",
 ]

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # U+0020 (control characters and the space). U+FEFF and other Unicode spaces stay.
 TRIM_CHARACTERS = "".join(chr(code) for code in range(0x00, 0x21))
 
-# A value is a temperature reading only if it is a plain signed decimal integer.
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
 
 def trim_text(column: Column | str) -> Column:
     """Strip U+0000..U+0020 from both ends, keeping case and inner characters."""
@@ -37,6 +34,16 @@ def field(fields: Column, position: int) -> Column:
     return trim_text(F.get(fields, position))
 
 
+def signed_long(text: Column) -> Column:
+    """``text`` as a 64-bit integer when it is an optional sign and ASCII digits, else null.
+
+    ``try_cast`` parses strictly whatever the ANSI setting: ``+007`` is 7,
+    while ``12.5``, ``1e3``, ``NaN``, non-ASCII digits and values beyond 64 bits
+    give null. Callers trim the text first.
+    """
+    return text.try_cast("long")
+
+
 def is_signed_long_text(text: Column) -> Column:
     """True when ``text`` is an optional sign and ASCII digits that fit in 64 bits."""
-    return text.rlike(SIGNED_INTEGER_PATTERN) & text.try_cast("long").isNotNull()
+    return signed_long(text).isNotNull()

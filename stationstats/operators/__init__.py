@@ -16,7 +16,12 @@ from stationstats.operators.elements import (
     spread_elements,
 )
 from stationstats.operators.layout import cluster_sorted, order_report
-from stationstats.operators.parse import malformed_lines, parse_observations, with_file_year
+from stationstats.operators.parse import (
+    malformed_lines,
+    parse_observations,
+    parsed_for_aggregation,
+    with_file_year,
+)
 from stationstats.operators.reports import format_means, format_series
 from stationstats.operators.series import SERIES_TYPE, station_series
 
@@ -34,6 +39,7 @@ __all__ = [
     "merge_summaries",
     "order_report",
     "parse_observations",
+    "parsed_for_aggregation",
     "select_elements",
     "spread_elements",
     "station_means",

@@ -27,22 +27,24 @@ def summarize(obs: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Reduce readings to ``tmin_sum, tmin_count, tmax_sum, tmax_count`` per key.
 
     A count of 0 has a sum of 0, so no column is ever null. Rows of other
-    elements are ignored, and so is a key that has no TMIN or TMAX reading.
+    elements and rows without a value are ignored, and so is a key that has
+    no TMIN or TMAX reading.
+
+    The element test sits inside the aggregate rather than in a row filter in
+    front of it, so the parsed columns are computed once per row and the
+    keys without readings are dropped after the (much smaller) aggregate.
     """
     element = F.col("element")
     value = F.col("value")
     tmin = F.when(element == "TMIN", value)
     tmax = F.when(element == "TMAX", value)
-    return (
-        obs.where(element.isin("TMIN", "TMAX") & value.isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.sum(tmin), F.lit(0)).cast("long").alias("tmin_sum"),
-            F.count(tmin).alias("tmin_count"),
-            F.coalesce(F.sum(tmax), F.lit(0)).cast("long").alias("tmax_sum"),
-            F.count(tmax).alias("tmax_count"),
-        )
+    totals = obs.groupBy(*keys).agg(
+        F.coalesce(F.sum(tmin), F.lit(0)).cast("long").alias("tmin_sum"),
+        F.count(tmin).alias("tmin_count"),
+        F.coalesce(F.sum(tmax), F.lit(0)).cast("long").alias("tmax_sum"),
+        F.count(tmax).alias("tmax_count"),
     )
+    return totals.where((F.col("tmin_count") + F.col("tmax_count")) > 0)
 
 
 def merge_summaries(*summaries: DataFrame, keys: Sequence[str] = STATION_YEAR) -> DataFrame:

@@ -21,38 +21,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationstats.functions.fields import field, is_signed_long_text, line_fields
+from stationstats.functions.fields import field, line_fields, signed_long
 from stationstats.functions.paths import file_year
 from stationstats.operators.elements import TEMPERATURE_ELEMENTS
 
-ON_MALFORMED = ("fail", "drop")
+# "fail" stops on the first malformed line, "drop" skips malformed lines, and
+# "skip_values" keeps their rows without a temperature value (see
+# parse_observations).
+ON_MALFORMED = ("fail", "drop", "skip_values")
 
-_PARSED = "_parsed"
 
+class _Parts:
+    """The parsed parts of a line column, as expressions."""
 
-def _with_parts(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add one struct column with the parsed parts, computed once per line."""
-    fields = line_fields(line_col)
-    return lines.withColumn(
-        _PARSED,
-        F.struct(
-            F.size(fields).alias("n_fields"),
-            field(fields, 0).alias("station_id"),
-            field(fields, 2).alias("element"),
-            field(fields, 3).alias("value_text"),
-        ),
-    )
-
-
-def _malformed(parts: Column) -> Column:
-    is_temperature = F.coalesce(parts["element"].isin(*TEMPERATURE_ELEMENTS), F.lit(False))
-    value_ok = F.coalesce(is_signed_long_text(parts["value_text"]), F.lit(False))
-    return (parts["n_fields"] < 3) | (is_temperature & ~value_ok)
-
-
-def _value(parts: Column) -> Column:
-    text = parts["value_text"]
-    return F.when(is_signed_long_text(text), text.try_cast("long"))
+    def __init__(self, line: Column):
+        fields = line_fields(line)
+        self.n_fields = F.size(fields)
+        self.station_id = field(fields, 0)
+        self.element = field(fields, 2)
+        self.value = signed_long(field(fields, 3))
+        is_temperature = F.coalesce(self.element.isin(*TEMPERATURE_ELEMENTS), F.lit(False))
+        self.malformed = (self.n_fields < 3) | (is_temperature & self.value.isNull())
 
 
 def _describe(lines: DataFrame, line_col: str) -> Column:
@@ -84,36 +73,60 @@ def parse_observations(
     elements and other non-temperature lines are kept; only
     :func:`~stationstats.operators.select_elements` removes them.
 
+    ``"skip_values"`` keeps one row per line with no filter at all: a malformed
+    line's row has a null value (or a null element when it is too short), so
+    sums and counts pass over it (see :func:`parsed_for_aggregation`); it is
+    not a reading table.
+
     ``keep`` lists input columns carried in front of the parsed ones; by
-    default ``line_id`` and ``year`` when present.
+    default ``line_id`` when present. A ``year`` column is always carried.
     """
+    return _parse(lines, on_malformed, keep, line_col, guard_rows=True)
+
+
+def _parse(
+    lines: DataFrame, on_malformed: str, keep: Sequence[str] | None, line_col: str, guard_rows: bool
+) -> DataFrame:
+    """Parse lines; with ``guard_rows`` strict parsing also fails when only some columns are read."""
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
     keep = list(keep)
-    parsed = _with_parts(lines, line_col)
-    parts = F.col(_PARSED)
-    bad = _malformed(parts)
-    element = parts["element"]
-    value = _value(parts)
-    if on_malformed == "drop":
-        parsed = parsed.where(~bad)
-    else:
+    parts = _Parts(F.col(line_col))
+    element = parts.element
+    value = parts.value
+    source = lines
+    if on_malformed == "fail":
         error = F.raise_error(_describe(lines, line_col))
-        element = F.when(bad, error.cast("string")).otherwise(element)
-        value = F.when(bad, error.cast("long")).otherwise(value)
+        element = F.when(parts.malformed, error.cast("string")).otherwise(element)
+        value = F.when(parts.malformed, error.cast("long")).otherwise(value)
+        if guard_rows:
+            source = lines.where(F.when(parts.malformed, error.cast("boolean")).otherwise(F.lit(True)))
+    elif on_malformed == "drop":
+        source = lines.where(~parts.malformed)
     year = [F.col("year")] if "year" in lines.columns and "year" not in keep else []
-    return parsed.select(
-        *keep, parts["station_id"].alias("station_id"), *year, element.alias("element"), value.alias("value")
+    return source.select(
+        *keep, parts.station_id.alias("station_id"), *year, element.alias("element"), value.alias("value")
     )
 
 
+def parsed_for_aggregation(lines: DataFrame, on_malformed: str = "drop", line_col: str = "line") -> DataFrame:
+    """Parsed lines for conditional sums and counts, with no row filter in front.
+
+    Lenient parsing (``"drop"``) keeps malformed lines as rows without a
+    temperature value, which conditional aggregates pass over. Strict parsing
+    fails on them as soon as the aggregate reads their element or value. Either
+    way the line is parsed once, inside the aggregate's code-generated stage.
+    """
+    mode = "skip_values" if on_malformed == "drop" else on_malformed
+    return _parse(lines, mode, None, line_col, guard_rows=False)
+
+
 def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines strict parsing rejects, with all their input columns unchanged.
 
     Together with the rows that ``parse_observations(..., on_malformed="drop")``
     returns, this accounts for every line exactly once.
     """
-    parsed = _with_parts(lines, line_col)
-    return parsed.where(_malformed(F.col(_PARSED))).select(*lines.columns)
+    return lines.where(_Parts(F.col(line_col)).malformed)

@@ -2,8 +2,9 @@
 
 Each job is a single declarative Spark plan. For the means job it is::
 
-    scan -> parse -> filter TMIN/TMAX -> partial sum/count -> exchange(station)
-         -> final sum/count -> divide -> format -> range exchange -> sort -> text
+    scan -> parse -> partial conditional sum/count -> exchange(station)
+         -> final sum/count -> drop stations without readings -> divide -> format
+         -> range exchange -> sort -> text
 
 and the series job adds a second, much smaller aggregation from station-years
 to stations. Partial aggregation happens inside every scan task, so the
@@ -30,6 +31,7 @@ from stationstats.operators import (
     merge_summaries,
     order_report,
     parse_observations,
+    parsed_for_aggregation,
     select_elements,
     station_means,
     station_series,
@@ -44,20 +46,32 @@ from stationstats.sources.text_report import write_report
 
 
 def temperature_readings(lines: DataFrame, on_malformed: str = "drop", file_years: bool = False) -> DataFrame:
-    """Typed TMIN/TMAX readings of some lines, optionally with the file year."""
+    """Typed TMIN/TMAX readings of some lines, one row each, optionally with the file year."""
     if file_years and "year" not in lines.columns:
         lines = with_file_year(lines)
     return select_elements(parse_observations(lines, on_malformed))
 
 
+def observations_to_aggregate(lines: DataFrame, on_malformed: str = "drop", file_years: bool = False) -> DataFrame:
+    """Parsed lines ready for :func:`~stationstats.operators.summarize`, without a row filter.
+
+    Lenient parsing leaves malformed lines in place with no temperature
+    value, which the conditional sums and counts pass over; strict parsing
+    fails on them as the aggregate reads each row.
+    """
+    if file_years and "year" not in lines.columns:
+        lines = with_file_year(lines)
+    return parsed_for_aggregation(lines, on_malformed)
+
+
 def means_report_lines(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Station means report rows (``station_id, line``) from raw lines."""
-    return format_means(station_means(temperature_readings(lines, on_malformed)))
+    return format_means(station_means(observations_to_aggregate(lines, on_malformed)))
 
 
 def series_report_lines(lines: DataFrame, on_malformed: str = "fail", last_missing: str = "0.0") -> DataFrame:
     """Station series report rows (``station_id, line``) from raw lines; year from file names."""
-    yearly = station_year_means(temperature_readings(lines, on_malformed, file_years=True), truncate=True)
+    yearly = station_year_means(observations_to_aggregate(lines, on_malformed, file_years=True), truncate=True)
     return format_series(station_series(yearly), last_missing=last_missing)
 
 
@@ -119,7 +133,7 @@ def series_report_years(
 
 def station_year_summaries(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Sum and count of TMIN and TMAX per station and file year, from raw lines."""
-    return summarize(temperature_readings(lines, on_malformed, file_years=True), STATION_YEAR)
+    return summarize(observations_to_aggregate(lines, on_malformed, file_years=True), STATION_YEAR)
 
 
 def summary_table_job(lines: DataFrame, table: str, on_malformed: str = "drop") -> str | None:

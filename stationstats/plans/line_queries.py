@@ -29,6 +29,7 @@ from stationstats.plans import sql
 from stationstats.plans.feed_queries import feed_readings
 from stationstats.plans.jobs import (
     means_report_from_lines,
+    observations_to_aggregate,
     quarantine_malformed,
     series_report_from_lines,
     stage_observations as stage_observations_job,
@@ -121,7 +122,7 @@ SELECT line_id, station_id, year, element, value FROM temps"""
 
 def station_means_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station means straight from the lines, malformed lines skipped."""
-    return station_means(temperature_readings(obs_lines(spark, tables_dir), "drop"))
+    return station_means(observations_to_aggregate(obs_lines(spark, tables_dir).select("line"), "drop"))
 
 
 _LINE_STATION_MEANS_CTE = f"""{_TEMPERATURE_LINES_CTE},
@@ -134,7 +135,7 @@ SELECT * FROM means"""
 
 def station_year_means_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truncated yearly means per station from the lines, year from the file name."""
-    readings = temperature_readings(obs_lines(spark, tables_dir), "drop", file_years=True)
+    readings = observations_to_aggregate(obs_lines(spark, tables_dir).select("path", "line"), "drop", file_years=True)
     return station_year_means(readings, truncate=True, keys=STATION_YEAR)
 
 
@@ -149,8 +150,8 @@ SELECT * FROM yearly"""
 def station_means_year_range(spark: SparkSession, tables_dir: str, years: Iterable[int] = MEANS_YEARS) -> DataFrame:
     """Station means over the files of a range of years, late files included."""
     wanted = sorted({int(y) for y in years})
-    lines = add_file_year(obs_lines(spark, tables_dir)).where(F.col("year").isin(wanted))
-    return station_means(temperature_readings(lines, "drop"))
+    lines = add_file_year(obs_lines(spark, tables_dir).select("path", "line")).where(F.col("year").isin(wanted))
+    return station_means(observations_to_aggregate(lines, "drop"))
 
 
 STATION_MEANS_YEAR_RANGE_SQL = f"""WITH {sql.PARSED_LINES_CTE},

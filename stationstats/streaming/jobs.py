@@ -32,7 +32,7 @@ from stationstats.operators import (
     station_series,
     summarize,
 )
-from stationstats.plans.jobs import temperature_readings
+from stationstats.plans.jobs import observations_to_aggregate
 from stationstats.sources.feed import readings_from_feed
 from stationstats.sources.storage import path_exists
 from stationstats.streaming.sources import stream_daily_obs, stream_lines
@@ -149,7 +149,7 @@ def means_report_stream(
     ``reports/batch=<id>``; :func:`latest_report` reads the newest.
     """
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
-    totals = summarize(temperature_readings(lines, "drop"), STATION)
+    totals = summarize(observations_to_aggregate(lines, "drop"), STATION)
     on_batch = _report_writer(UpsertLog(sink, STATION), reports, _render_means)
     return _start(totals, on_batch, checkpoint, available_now, processing_time, "means_report")
 
@@ -167,7 +167,7 @@ def series_report_stream(
 ) -> StreamingQuery:
     """Station series report kept current as yearly files land; year from the file name."""
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
-    totals = summarize(temperature_readings(lines, "drop", file_years=True), STATION_YEAR)
+    totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     on_batch = _report_writer(UpsertLog(sink, STATION_YEAR), reports, _render_series)
     return _start(totals, on_batch, checkpoint, available_now, processing_time, "series_report")
 
