@@ -24,4 +24,7 @@ def file_year(path: Column | str) -> Column:
     bad_name = F.raise_error(
         F.concat(F.lit("file name does not start with a four-digit year: "), F.coalesce(path, F.lit("<null>")))
     )
-    return F.when(prefix.rlike("^[0-9]{4}$"), prefix.cast("int")).otherwise(bad_name.cast("int"))
+    # Four characters, none left once the ASCII digits are removed: cheaper per
+    # line than a regular expression.
+    four_digits = (F.length(prefix) == 4) & (F.translate(prefix, "0123456789", "") == "")
+    return F.when(four_digits, prefix.cast("int")).otherwise(bad_name.cast("int"))

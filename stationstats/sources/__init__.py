@@ -4,7 +4,6 @@ text reports and replaceable tables."""
 from stationstats.sources.feed import FEED_SCHEMA, read_daily_obs, readings_from_feed
 from stationstats.sources.lines import (
     LINES_TABLE_SCHEMA,
-    YEARLY_FILE_NAME,
     lines_of_years,
     read_line_files,
     read_lines_table,
@@ -19,7 +18,6 @@ __all__ = [
     "FEED_SCHEMA",
     "LINES_TABLE_SCHEMA",
     "SUMMARIES_SCHEMA",
-    "YEARLY_FILE_NAME",
     "distinct_summaries",
     "lines_of_years",
     "path_exists",

@@ -17,11 +17,6 @@ from stationstats.functions.paths import base_name, file_year
 
 LINES_TABLE_SCHEMA = "line_id bigint, path string, line_no bigint, line string, landed_at timestamp"
 
-# Base name of a main yearly file: four-digit year, ".csv", optionally gzipped.
-# Late files ("2016-late.csv") do not match.
-YEARLY_FILE_NAME = r"^[0-9]{4}\.csv(\.gz)?$"
-
-
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of landed lines with an explicit schema."""
     return spark.read.schema(LINES_TABLE_SCHEMA).parquet(path)
@@ -78,9 +73,9 @@ def lines_of_years(lines: DataFrame, years: Iterable[int], path_col: str = "path
     wanted = sorted({int(year) for year in years})
     if not wanted:
         raise ValueError("no years requested")
+    names = [f"{year:04d}{suffix}" for year in wanted for suffix in (".csv", ".csv.gz")]
     name = base_name(path_col)
-    year = F.substring(name, 1, 4).cast("int")
-    selected = lines.where(name.rlike(YEARLY_FILE_NAME) & year.isin(wanted)).withColumn("year", year)
+    selected = lines.where(name.isin(names)).withColumn("year", F.substring(name, 1, 4).cast("int"))
     present = {row[0] for row in selected.select("year").distinct().collect()}
     missing = [y for y in wanted if y not in present]
     if missing:

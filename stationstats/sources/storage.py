@@ -30,6 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def list_folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path``; empty when it does not exist."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     fs, source_path = _hadoop_path(spark, source)
     _, target_path = _hadoop_path(spark, target)

@@ -1,11 +1,16 @@
 """A keyed table kept current by a stream: a log of upserts, latest row wins.
 
 Each micro-batch writes the rows it changed, with their new full values, to its
-own folder ``batch=<id>``. Writing a batch replaces that folder, so a batch
-replayed after a failure leaves the same content: the sink is idempotent and
-the stream is exactly-once end to end. The current table is, for every key,
-the row of the highest batch; reading it is one aggregation with partial
-aggregation before its shuffle.
+own folder ``changes/batch=<id>``. Writing a batch replaces that folder, so a
+batch replayed after a failure leaves the same content: the sink is idempotent
+and the stream is exactly-once end to end.
+
+The current table is, for every key, the row of the highest batch. So that
+reading it does not grow with the age of the stream, every ``compact_every``
+batches the current table is also written whole to ``snapshots/batch=<id>``;
+a read takes the newest snapshot and only the changes after it (the batch
+number is a partition column, so older change folders are pruned, not read).
+Both steps are one aggregation with partial aggregation before its shuffle.
 """
 
 from __future__ import annotations
@@ -15,32 +20,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.sources.storage import path_exists
+from stationstats.sources.storage import list_folder_names, path_exists
 
 BATCH_COLUMN = "batch"
 
 
 class UpsertLog:
-    """Latest-wins keyed table stored as one folder per micro-batch."""
+    """Latest-wins keyed table stored as one folder per micro-batch, with snapshots."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 32):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = int(compact_every)
+
+    @property
+    def changes(self) -> str:
+        return f"{self.path}/changes"
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the rows one micro-batch changed; a replay overwrites the same folder."""
-        changed.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        """Store the rows one micro-batch changed; a replay overwrites the same folders."""
+        batch_id = int(batch_id)
+        changed.write.mode("overwrite").parquet(f"{self.changes}/{BATCH_COLUMN}={batch_id}")
+        if self.compact_every > 0 and batch_id > 0 and batch_id % self.compact_every == 0:
+            snapshot = self._latest(changed.sparkSession, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{self.snapshots}/{BATCH_COLUMN}={batch_id}")
+
+    def _snapshot_before(self, spark: SparkSession, upto: int | None) -> int | None:
+        ids = []
+        for name in list_folder_names(spark, self.snapshots):
+            prefix, _, number = name.partition("=")
+            if prefix == BATCH_COLUMN and number.isdigit() and (upto is None or int(number) < upto):
+                ids.append(int(number))
+        return max(ids) if ids else None
+
+    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snapshot_id = self._snapshot_before(spark, upto)
+        changes = spark.read.parquet(self.changes)
+        if snapshot_id is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) > snapshot_id)
+        if upto is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
+        values = [c for c in changes.columns if c not in self.keys and c != BATCH_COLUMN]
+        rows = changes.select(*self.keys, *values, F.col(BATCH_COLUMN).cast("long").alias(BATCH_COLUMN))
+        if snapshot_id is not None:
+            base = spark.read.parquet(f"{self.snapshots}/{BATCH_COLUMN}={snapshot_id}")
+            rows = base.select(*self.keys, *values, F.lit(snapshot_id).cast("long").alias(BATCH_COLUMN)).unionByName(rows)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+        return latest.select(*self.keys, *(F.col("_row")[c].alias(c) for c in values))
 
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The latest row of every key."""
-        if not path_exists(spark, self.path):
+        if not path_exists(spark, self.changes):
             if schema is None:
                 raise FileNotFoundError(f"[PATH_NOT_FOUND] no batch has been written to {self.path}")
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-        return latest.select(*self.keys, *(F.col("_row")[c].alias(c) for c in values))
+        return self._latest(spark)

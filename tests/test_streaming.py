@@ -121,3 +121,19 @@ def test_feed_streams_count_late_rows_and_resume(spark, fresh_dir):
     assert got == [("A", -15.5, 30.0), ("B", None, -9999.0), ("C", 5.0, None)]
     years = sorted(tuple(r) for r in current_year_summaries(spark, str(fresh_dir / "years_sink")).collect())
     assert years == sorted(tuple(r) for r in summarize(everything, STATION_YEAR).collect())
+
+
+def test_upsert_log_snapshots_keep_latest_rows(spark, fresh_dir):
+    from stationstats.streaming import UpsertLog
+
+    log = UpsertLog(str(fresh_dir / "log"), ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)], [("d", 6), ("c", 7)]]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k string, v long"), batch_id)
+        expected.update(dict(rows))
+        assert dict(tuple(r) for r in log.current(spark).collect()) == expected
+    # Replaying a batch rewrites the same folders and changes nothing.
+    log.write_batch(spark.createDataFrame(batches[4], "k string, v long"), 4)
+    assert dict(tuple(r) for r in log.current(spark).collect()) == expected
+    assert sorted(p.name for p in (fresh_dir / "log" / "snapshots").iterdir()) == ["batch=2", "batch=4"]
