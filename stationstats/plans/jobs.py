@@ -40,7 +40,7 @@ from stationstats.operators import (
     with_file_year,
 )
 from stationstats.sources.lines import read_line_files, read_year_files
-from stationstats.sources.storage import replace_table
+from stationstats.sources.storage import applied_markers, replace_table
 from stationstats.sources.summaries import distinct_summaries
 from stationstats.sources.text_report import write_report
 
@@ -164,14 +164,25 @@ def upsert_summaries(stored: DataFrame, readings: DataFrame) -> DataFrame:
     return merge_summaries(distinct_summaries(stored), summarize(readings, STATION_YEAR), keys=STATION_YEAR)
 
 
-def summary_upsert_job(stored: DataFrame, readings: DataFrame, table: str) -> str | None:
+def summary_upsert_job(
+    stored: DataFrame, readings: DataFrame, table: str, batch_id: str | None = None
+) -> str | None:
     """Replace the summary table at ``table`` with stored plus new totals.
 
-    ``stored`` is read before anything is written and the new version replaces
-    the table only once it is complete, so a run that stops early leaves the
-    stored table as it was and a rerun adds the batch exactly once.
+    The new version replaces the table only once it is complete, so a run that
+    stops early leaves the stored table as it was and a rerun adds the batch
+    exactly once. ``table`` may be the stored table's own folder.
+
+    With a ``batch_id``, the table also records the batches it holds (as
+    markers that are replaced together with the data): running the same batch
+    again after it was applied changes nothing and returns ``None``.
     """
-    return replace_table(upsert_summaries(stored, readings), table)
+    spark = stored.sparkSession
+    applied = applied_markers(spark, table) if batch_id is not None else []
+    if batch_id is not None and batch_id in applied:
+        return None
+    markers = [*applied, batch_id] if batch_id is not None else None
+    return replace_table(upsert_summaries(stored, readings), table, markers=markers)
 
 
 def _parse_args(argv: Sequence[str]) -> argparse.Namespace:

@@ -96,7 +96,22 @@ def publish(spark: SparkSession, output: str, write) -> None:
     _rename(spark, staging, output)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
+MARKERS = "_applied"
+
+
+def applied_markers(spark: SparkSession, table: str) -> list[str]:
+    """Names of the batches recorded as applied in the table folder at ``table``."""
+    return list_folder_names(spark, f"{table.rstrip('/')}/{MARKERS}")
+
+
+def _write_markers(spark: SparkSession, folder: str, names: list[str]) -> None:
+    fs, _ = _hadoop_path(spark, folder)
+    for name in names:
+        _, marker = _hadoop_path(spark, f"{folder}/{MARKERS}/{name}")
+        fs.create(marker, True).close()
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet", markers: list[str] | None = None) -> str | None:
     """Write ``df`` as the new content of the table folder at ``path``.
 
     The new version is written to a staging folder first; only when that write
@@ -104,12 +119,18 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
     as ``<path>.replaced-<timestamp>`` for rollback, and its location is
     returned (``None`` when there was none). A run that stops early leaves the
     table as it was.
+
+    ``markers`` names empty files written into ``<path>/_applied/`` with the new
+    version, so they appear and disappear together with the data (readers skip
+    folders starting with ``_``).
     """
     spark = df.sparkSession
     path = path.rstrip("/")
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     try:
         df.write.format(fmt).mode("errorifexists").save(staging)
+        if markers:
+            _write_markers(spark, staging, markers)
     except BaseException:
         _remove_staging(spark, staging)
         raise

@@ -122,3 +122,35 @@ def test_replace_table_failure_leaves_table(spark, fresh_dir):
         replace_table(bad, table)
     assert [r.x for r in spark.read.parquet(table).collect()] == [1]
     assert sorted(p.name for p in fresh_dir.iterdir()) == ["t"]
+
+
+def test_summary_upsert_in_place_is_idempotent_per_batch(spark, fresh_dir):
+    from stationstats.plans.jobs import summary_upsert_job
+    from stationstats.sources.summaries import SUMMARIES_SCHEMA
+
+    table = str(fresh_dir / "summaries")
+    stored = spark.createDataFrame(
+        [(1, 1, "A", 2020, -10, 1, 20, 1, None), (1, 1, "A", 2020, -10, 1, 20, 1, None), (2, 2, "B", 2021, 0, 0, 5, 1, None)],
+        SUMMARIES_SCHEMA,
+    )
+    stored.write.parquet(table)
+    readings = spark.createDataFrame(
+        [(10, "A", 2020, "TMIN", -30), (11, "C", 2021, "TMAX", 7)],
+        "obs_id bigint, station_id string, year int, element string, value bigint",
+    )
+    expected = [("A", 2020, -40, 2, 20, 1), ("B", 2021, 0, 0, 5, 1), ("C", 2021, 0, 0, 7, 1)]
+    assert summary_upsert_job(spark.read.parquet(table), readings, table, batch_id="feed-0001") is not None
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == expected
+    assert summary_upsert_job(spark.read.parquet(table), readings, table, batch_id="feed-0001") is None
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == expected
+
+
+def test_command_line_needs_input_and_output(spark, fresh_dir):
+    from stationstats.plans.jobs import main
+
+    with pytest.raises(SystemExit) as stop:
+        main(["means", str(fresh_dir / "only-one")], spark=spark)
+    assert stop.value.code == 2
+    inputs = write_files(fresh_dir / "in", GOLDEN)
+    assert main(["series", *inputs, str(fresh_dir / "out")], spark=spark) == 0
+    assert read_lines(fresh_dir / "out")[0] == "STA00000001,[(1880,-37.0,12.0),(1881,NULL,20.0),(1883,-8.0,31.0)]"
