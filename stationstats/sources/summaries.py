@@ -19,11 +19,18 @@ def distinct_summaries(stored: DataFrame) -> DataFrame:
     """Count each summary once.
 
     A restarted run may have written a summary twice; such rows repeat the
-    ``summary_id`` exactly. The de-duplication shuffles on ``summary_id``, which
-    is spread evenly, so a busy station does not concentrate in one task; the
-    later per-station aggregation then pre-aggregates before its own shuffle.
-    Tables without ``summary_id`` are already merged and pass through.
+    whole row, ``summary_id`` included. Dropping exact repeats of the columns
+    the merge needs is then the same as keeping one row per ``summary_id``, and
+    it runs as a hash aggregate keyed on those columns (a sort-based ``first``
+    per id would sort every stored row). The shuffle hashes the whole key,
+    ``summary_id`` with it, so a busy station spreads over all tasks; the later
+    per-station aggregation pre-aggregates before its own shuffle.
+
+    Output: ``summary_id, station_id, year, tmin_sum, tmin_count, tmax_sum,
+    tmax_count`` (``year`` only when present). Tables without ``summary_id``
+    are already merged and pass through.
     """
     if "summary_id" not in stored.columns:
         return stored
-    return stored.dropDuplicates(["summary_id"])
+    keys = [c for c in ("summary_id", "station_id", "year") if c in stored.columns]
+    return stored.select(*keys, "tmin_sum", "tmin_count", "tmax_sum", "tmax_count").dropDuplicates()

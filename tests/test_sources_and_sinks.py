@@ -154,3 +154,16 @@ def test_command_line_needs_input_and_output(spark, fresh_dir):
     inputs = write_files(fresh_dir / "in", GOLDEN)
     assert main(["series", *inputs, str(fresh_dir / "out")], spark=spark) == 0
     assert read_lines(fresh_dir / "out")[0] == "STA00000001,[(1880,-37.0,12.0),(1881,NULL,20.0),(1883,-8.0,31.0)]"
+
+
+def test_repeated_summaries_count_once_but_equal_summaries_both_count(spark):
+    from stationstats.operators import merge_summaries
+    from stationstats.sources.summaries import SUMMARIES_SCHEMA, distinct_summaries
+
+    rows = [
+        (1, 1, "A", 2020, 5, 1, 0, 0, None),
+        (2, 2, "A", 2020, 5, 1, 0, 0, None),
+        (2, 2, "A", 2020, 5, 1, 0, 0, None),
+    ]
+    merged = merge_summaries(distinct_summaries(spark.createDataFrame(rows, SUMMARIES_SCHEMA))).collect()
+    assert [tuple(r) for r in merged] == [("A", 2020, 10, 2, 0, 0)]
