@@ -31,11 +31,13 @@ from stationstats.operators.elements import TEMPERATURE_ELEMENTS
 ON_MALFORMED = ("fail", "drop", "skip_values")
 
 
+_FIELDS = "_fields"
+
+
 class _Parts:
-    """The parsed parts of a line column, as expressions."""
+    """The parsed parts of a line, as expressions over its split fields."""
 
-    def __init__(self, line: Column):
-        fields = line_fields(line)
+    def __init__(self, fields: Column):
         self.n_fields = F.size(fields)
         self.station_id = field(fields, 0)
         self.element = field(fields, 2)
@@ -44,6 +46,18 @@ class _Parts:
         self.malformed = (self.n_fields < 3) | (is_temperature & self.value.isNull())
 
 
+def _with_fields(lines: DataFrame, line_col: str) -> tuple[DataFrame, _Parts]:
+    """Split each line once and keep the fields as a column.
+
+    The split goes through a one-element ``explode``: Catalyst does not push a
+    filter below a generator, so conditions on the parsed parts read the
+    materialised fields instead of splitting the line again for every
+    condition. Each line still gives exactly one row.
+    """
+    split = lines.select(*lines.columns, F.explode(F.array(line_fields(line_col))).alias(_FIELDS))
+    return split, _Parts(F.col(_FIELDS))
+
+
 def _describe(lines: DataFrame, line_col: str) -> Column:
     """Text that locates a line in error messages."""
     where = []
@@ -93,18 +107,17 @@ def _parse(
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
     keep = list(keep)
-    parts = _Parts(F.col(line_col))
+    source, parts = _with_fields(lines, line_col)
     element = parts.element
     value = parts.value
-    source = lines
     if on_malformed == "fail":
         error = F.raise_error(_describe(lines, line_col))
         element = F.when(parts.malformed, error.cast("string")).otherwise(element)
         value = F.when(parts.malformed, error.cast("long")).otherwise(value)
         if guard_rows:
-            source = lines.where(F.when(parts.malformed, error.cast("boolean")).otherwise(F.lit(True)))
+            source = source.where(F.when(parts.malformed, error.cast("boolean")).otherwise(F.lit(True)))
     elif on_malformed == "drop":
-        source = lines.where(~parts.malformed)
+        source = source.where(~parts.malformed)
     year = [F.col("year")] if "year" in lines.columns and "year" not in keep else []
     return source.select(
         *keep, parts.station_id.alias("station_id"), *year, element.alias("element"), value.alias("value")
@@ -129,4 +142,5 @@ def malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Together with the rows that ``parse_observations(..., on_malformed="drop")``
     returns, this accounts for every line exactly once.
     """
-    return lines.where(_Parts(F.col(line_col)).malformed)
+    split, parts = _with_fields(lines, line_col)
+    return split.where(parts.malformed).select(*lines.columns)
