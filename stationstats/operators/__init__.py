@@ -14,6 +14,7 @@ from stationstats.operators.elements import (
     TEMPERATURE_ELEMENTS,
     select_elements,
     spread_elements,
+    union_observations,
 )
 from stationstats.operators.layout import cluster_sorted, order_report
 from stationstats.operators.parse import (
@@ -46,5 +47,6 @@ __all__ = [
     "station_series",
     "station_year_means",
     "summarize",
+    "union_observations",
     "with_file_year",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,14 @@ def spread_elements(obs: DataFrame, keys: Sequence[str] = ("station_id", "year")
         F.when(is_tmax, value).otherwise(F.lit(0)).cast("long").alias("tmax_sum"),
         is_tmax.cast("long").alias("tmax_count"),
     )
+
+
+def union_observations(*obs: DataFrame) -> DataFrame:
+    """Bag union of reading tables by column name; nothing is de-duplicated.
+
+    A reading present in two inputs, or twice in one, counts each time. No
+    shuffle is involved: the inputs' partitions are simply concatenated.
+    """
+    if not obs:
+        raise ValueError("nothing to combine")
+    return reduce(lambda left, right: left.unionByName(right), obs)

@@ -23,6 +23,7 @@ from stationstats.operators import (
     parse_observations as parse,
     station_means,
     station_year_means,
+    union_observations as union_of,
     with_file_year as add_file_year,
 )
 from stationstats.plans import sql
@@ -247,7 +248,7 @@ def union_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from_lines = temperature_readings(obs_lines(spark, tables_dir).select("path", "line"), "drop", file_years=True)
     from_feed = feed_readings(spark, tables_dir)
     columns = ["station_id", "year", "element", "value"]
-    return from_lines.select(*columns).unionByName(from_feed.select(*columns))
+    return union_of(from_lines.select(*columns), from_feed.select(*columns))
 
 
 UNION_OBSERVATIONS_SQL = f"""WITH {_TEMPERATURE_LINES_CTE}, {sql.FEED_READINGS_CTE}

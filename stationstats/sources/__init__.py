@@ -7,7 +7,9 @@ from stationstats.sources.lines import (
     lines_of_years,
     read_line_files,
     read_lines_table,
+    read_observations,
     read_year_files,
+    read_years,
     year_file_paths,
 )
 from stationstats.sources.storage import path_exists, replace_table, run_folder, work_dir
@@ -24,9 +26,11 @@ __all__ = [
     "read_daily_obs",
     "read_line_files",
     "read_lines_table",
+    "read_observations",
     "read_report",
     "read_station_summaries",
     "read_year_files",
+    "read_years",
     "readings_from_feed",
     "replace_table",
     "run_folder",

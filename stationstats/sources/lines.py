@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.functions.paths import base_name, file_year
+from stationstats.operators.parse import parse_observations, with_file_year
 
 LINES_TABLE_SCHEMA = "line_id bigint, path string, line_no bigint, line string, landed_at timestamp"
 
@@ -81,3 +82,32 @@ def lines_of_years(lines: DataFrame, years: Iterable[int], path_col: str = "path
     if missing:
         raise FileNotFoundError(f"[PATH_NOT_FOUND] no yearly file for year(s) {missing}")
     return selected
+
+
+def read_observations(
+    spark: SparkSession, paths: str | Sequence[str], file_year: bool = False, on_malformed: str = "fail"
+) -> DataFrame:
+    """Typed ``station_id, [year,] element, value`` rows of observation files.
+
+    Reads the files like :func:`read_line_files` and parses them with
+    :func:`~stationstats.operators.parse_observations`; with ``file_year`` the
+    year of each row is taken from its file's name.
+    """
+    lines = read_line_files(spark, paths)
+    if file_year:
+        lines = with_file_year(lines)
+    return parse_observations(lines, on_malformed)
+
+
+def read_years(
+    spark: SparkSession,
+    root: str,
+    years: Iterable[int],
+    pattern: str = "{year}.csv{{,.gz}}",
+    on_malformed: str = "fail",
+) -> DataFrame:
+    """Typed rows, with the file year, of the named years' files under ``root``.
+
+    A requested year without a file fails with ``PATH_NOT_FOUND``.
+    """
+    return parse_observations(read_year_files(spark, root, years, pattern), on_malformed)

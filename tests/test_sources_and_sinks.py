@@ -167,3 +167,17 @@ def test_repeated_summaries_count_once_but_equal_summaries_both_count(spark):
     ]
     merged = merge_summaries(distinct_summaries(spark.createDataFrame(rows, SUMMARIES_SCHEMA))).collect()
     assert [tuple(r) for r in merged] == [("A", 2020, 10, 2, 0, 0)]
+
+
+def test_read_observations_and_read_years(spark, golden_dir):
+    from stationstats.operators import select_elements, union_observations
+    from stationstats.sources.lines import read_observations, read_years
+
+    obs = read_observations(spark, str(golden_dir / "in"), file_year=True, on_malformed="fail")
+    assert obs.columns == ["station_id", "year", "element", "value"]
+    temps = select_elements(obs)
+    assert temps.count() == 11
+    typed = read_years(spark, str(golden_dir / "in"), [1881, 1883])
+    assert sorted({r.year for r in typed.collect()}) == [1881, 1883]
+    both = union_observations(temps, temps.where("year = 1880"))
+    assert both.count() == 11 + 7
