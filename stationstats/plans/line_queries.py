@@ -179,9 +179,9 @@ def _means_report(spark: SparkSession, lines: DataFrame, on_malformed: str) -> D
     return _report_rows(spark, folder)
 
 
-def _series_report(spark: SparkSession, lines: DataFrame, on_malformed: str) -> DataFrame:
+def _series_report(spark: SparkSession, lines: DataFrame, on_malformed: str, last_missing: str = "0.0") -> DataFrame:
     folder = run_folder(spark, "series-report")
-    series_report_from_lines(lines, folder, on_malformed=on_malformed)
+    series_report_from_lines(lines, folder, on_malformed=on_malformed, last_missing=last_missing)
     return _report_rows(spark, folder)
 
 
@@ -228,6 +228,19 @@ SERIES_REPORT_LENIENT_SQL = f"""WITH {_LINE_YEARLY_CTE}
 {sql.series_line_select('yearly', '0.0')}"""
 
 
+def series_report_consistent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lenient station series job where a missing yearly mean prints NULL in every year.
+
+    The classic series line prints a missing mean in a station's last year as
+    ``0.0``, which reads like a real zero; this report keeps ``NULL`` there too.
+    """
+    return _series_report(spark, obs_lines(spark, tables_dir).select("path", "line"), "drop", last_missing="NULL")
+
+
+SERIES_REPORT_CONSISTENT_SQL = f"""WITH {_LINE_YEARLY_CTE}
+{sql.series_line_select('yearly', 'NULL')}"""
+
+
 def series_report_years(spark: SparkSession, tables_dir: str, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """The strict station series job over the named years' main files."""
     lines = lines_of_years(obs_lines(spark, tables_dir).select("path", "line_no", "line"), years)
