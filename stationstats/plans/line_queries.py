@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from stationstats.operators import (
     STATION_YEAR,
-    malformed_lines as malformed_of,
     parse_observations as parse,
     station_means,
     station_year_means,
