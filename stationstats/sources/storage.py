@@ -59,7 +59,11 @@ def work_dir(spark: SparkSession) -> str:
     has none gets a fresh private folder; a cluster session without one is an
     error, because a machine-local folder is not visible to other executors.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    configured = (
+        spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
