@@ -79,14 +79,28 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, output: str, write) -> None:
+def _set_aside(spark: SparkSession, path: str) -> str:
+    """Move an existing folder to ``<path>.replaced-<timestamp>`` and return that name."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    previous = f"{path}.replaced-{stamp}"
+    _rename(spark, path, previous)
+    return previous
+
+
+def publish(spark: SparkSession, output: str, write, mode: str = "errorifexists") -> str | None:
     """Run ``write(staging_path)`` and move the result to ``output`` when it succeeds.
 
-    ``output`` must not exist yet. Nothing appears at ``output`` unless the
-    write completed, and the staging folder is removed if the write fails.
+    With ``mode="errorifexists"`` an existing ``output`` is refused before any
+    work starts and left unchanged. With ``mode="overwrite"`` the finished
+    result replaces it; the previous folder is kept beside it as
+    ``<output>.replaced-<timestamp>`` and that name is returned. Either way
+    nothing appears at ``output`` unless the write completed, and the staging
+    folder is removed if the write fails.
     """
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError(f"mode must be 'errorifexists' or 'overwrite', not {mode!r}")
     output = output.rstrip("/")
-    if path_exists(spark, output):
+    if mode == "errorifexists" and path_exists(spark, output):
         raise FileExistsError(f"[PATH_ALREADY_EXISTS] output folder {output} already exists")
     staging = f"{output}._staging-{uuid.uuid4().hex}"
     try:
@@ -94,10 +108,14 @@ def publish(spark: SparkSession, output: str, write) -> None:
     except BaseException:
         _remove_staging(spark, staging)
         raise
+    previous = None
     if path_exists(spark, output):
-        _remove_staging(spark, staging)
-        raise FileExistsError(f"[PATH_ALREADY_EXISTS] output folder {output} already exists")
+        if mode == "errorifexists":
+            _remove_staging(spark, staging)
+            raise FileExistsError(f"[PATH_ALREADY_EXISTS] output folder {output} already exists")
+        previous = _set_aside(spark, output)
     _rename(spark, staging, output)
+    return previous
 
 
 MARKERS = "_applied"
@@ -138,10 +156,6 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", markers: list[
     except BaseException:
         _remove_staging(spark, staging)
         raise
-    previous = None
-    if path_exists(spark, path):
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        previous = f"{path}.replaced-{stamp}"
-        _rename(spark, path, previous)
+    previous = _set_aside(spark, path) if path_exists(spark, path) else None
     _rename(spark, staging, path)
     return previous

@@ -181,3 +181,15 @@ def test_read_observations_and_read_years(spark, golden_dir):
     assert sorted({r.year for r in typed.collect()}) == [1881, 1883]
     both = union_observations(temps, temps.where("year = 1880"))
     assert both.count() == 11 + 7
+
+
+def test_write_report_overwrite_keeps_previous(spark, fresh_dir):
+    folder = str(fresh_dir / "r")
+    write_report(spark.createDataFrame([("old",)], "line string"), folder)
+    previous = write_report(spark.createDataFrame([("new",)], "line string"), folder, mode="overwrite")
+    assert [r.line for r in read_report(spark, folder).collect()] == ["new"]
+    assert [r.line for r in read_report(spark, previous).collect()] == ["old"]
+    with pytest.raises(FileExistsError, match="PATH_ALREADY_EXISTS"):
+        write_report(spark.createDataFrame([("again",)], "line string"), folder)
+    with pytest.raises(ValueError):
+        write_report(spark.createDataFrame([("x",)], "line string"), folder, mode="append")
