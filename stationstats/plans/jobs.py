@@ -149,9 +149,13 @@ def stage_observations(lines: DataFrame, table: str) -> str | None:
     """Write the typed temperature readings of some lines, with file year, to ``table``.
 
     Malformed lines are skipped. Columns: ``line_id, station_id, year, element,
-    value`` (``line_id`` only when the lines carry one).
+    value`` (``line_id`` only when the lines carry one). The table is laid out
+    in one folder per year, so a later read of some years lists and scans only
+    theirs. There is no shuffle before the write: each scan task writes at most
+    one file per year it saw, rather than one task writing a whole year.
     """
-    return replace_table(temperature_readings(lines, "drop", file_years=True), table)
+    readings = temperature_readings(lines, "drop", file_years=True)
+    return replace_table(readings, table, partition_by=["year"])
 
 
 def quarantine_malformed(lines: DataFrame, table: str) -> str | None:

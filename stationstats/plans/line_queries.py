@@ -110,7 +110,7 @@ def stage_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed temperature readings table (malformed lines skipped) and read it back."""
     table = run_folder(spark, "typed-readings")
     stage_observations_job(obs_lines(spark, tables_dir).select("line_id", "path", "line"), table)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).select("line_id", "station_id", "year", "element", "value")
 
 
 _TEMPERATURE_LINES_CTE = f"""{sql.PARSED_LINES_CTE},

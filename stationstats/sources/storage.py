@@ -133,7 +133,13 @@ def _write_markers(spark: SparkSession, folder: str, names: list[str]) -> None:
         fs.create(marker, True).close()
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet", markers: list[str] | None = None) -> str | None:
+def replace_table(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    markers: list[str] | None = None,
+    partition_by: list[str] | None = None,
+) -> str | None:
     """Write ``df`` as the new content of the table folder at ``path``.
 
     The new version is written to a staging folder first; only when that write
@@ -144,13 +150,17 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", markers: list[
 
     ``markers`` names empty files written into ``<path>/_applied/`` with the new
     version, so they appear and disappear together with the data (readers skip
-    folders starting with ``_``).
+    folders starting with ``_``). ``partition_by`` lays the table out in one
+    folder per value of those columns, so filters on them skip whole folders.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     try:
-        df.write.format(fmt).mode("errorifexists").save(staging)
+        writer = df.write.format(fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(staging)
         if markers:
             _write_markers(spark, staging, markers)
     except BaseException:
