@@ -137,3 +137,24 @@ def test_upsert_log_snapshots_keep_latest_rows(spark, fresh_dir):
     log.write_batch(spark.createDataFrame(batches[4], "k string, v long"), 4)
     assert dict(tuple(r) for r in log.current(spark).collect()) == expected
     assert sorted(p.name for p in (fresh_dir / "log" / "snapshots").iterdir()) == ["batch=2", "batch=4"]
+
+
+def test_late_file_with_an_old_time_is_still_read(spark, fresh_dir):
+    import os
+
+    landing = fresh_dir / "landing"
+    args = dict(
+        source=str(landing),
+        sink=str(fresh_dir / "sink"),
+        reports=str(fresh_dir / "reports"),
+        checkpoint=str(fresh_dir / "checkpoint"),
+        source_format="text",
+    )
+    write_files(landing, {"2020.csv": "S,20200101,TMAX,10\n"})
+    _run(lambda: means_report_stream(spark, **args))
+    # A late file that keeps a modification time a year older than the first one.
+    late = write_files(landing, {"2019-late.csv": "S,20191231,TMAX,20\n"})[0]
+    old = os.path.getmtime(str(landing / "2020.csv")) - 365 * 86400
+    os.utime(late, (old, old))
+    _run(lambda: means_report_stream(spark, **args))
+    assert [r.line for r in latest_report(spark, args["reports"]).collect()] == ["S,NaN,15.0"]
