@@ -22,14 +22,17 @@ from stationstats.operators import (
     station_series,
     station_year_means,
     summarize,
+    union_observations,
     with_file_year,
 )
 from stationstats.sources import (
     read_daily_obs,
     read_line_files,
     read_lines_table,
+    read_observations,
     read_station_summaries,
     read_year_files,
+    read_years,
     readings_from_feed,
     write_report,
 )
@@ -46,8 +49,10 @@ __all__ = [
     "read_daily_obs",
     "read_line_files",
     "read_lines_table",
+    "read_observations",
     "read_station_summaries",
     "read_year_files",
+    "read_years",
     "readings_from_feed",
     "select_elements",
     "spread_elements",
@@ -55,6 +60,7 @@ __all__ = [
     "station_series",
     "station_year_means",
     "summarize",
+    "union_observations",
     "with_file_year",
     "write_report",
 ]
