@@ -198,7 +198,7 @@ def _parse_args(argv: Sequence[str]) -> argparse.Namespace:
     parser.add_argument("--lenient", action="store_true", help="skip malformed lines instead of failing")
     parser.add_argument("--partitions", type=int, default=1, help="number of sorted output files")
     parser.add_argument("paths", nargs="*", help="<in> [<in>...] <out>")
-    args = parser.parse_args(list(argv))
+    args = parser.parse_intermixed_args(list(argv))
     if len(args.paths) < 2:
         parser.error("usage: stationstats {means,series} [--lenient] <in> [<in>...] <out>")
     return args

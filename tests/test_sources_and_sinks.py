@@ -154,6 +154,12 @@ def test_command_line_needs_input_and_output(spark, fresh_dir):
     inputs = write_files(fresh_dir / "in", GOLDEN)
     assert main(["series", *inputs, str(fresh_dir / "out")], spark=spark) == 0
     assert read_lines(fresh_dir / "out")[0] == "STA00000001,[(1880,-37.0,12.0),(1881,NULL,20.0),(1883,-8.0,31.0)]"
+    assert main(["means", "--lenient", *inputs, "--partitions", "2", str(fresh_dir / "out2")], spark=spark) == 0
+    assert read_lines(fresh_dir / "out2") == [
+        "STA00000001,-27.666666666666668,19.0",
+        "STB00000002,NaN,100.5",
+        "STC00000003,-0.5,NaN",
+    ]
 
 
 def test_repeated_summaries_count_once_but_equal_summaries_both_count(spark):
