@@ -21,7 +21,8 @@ from stationstats.operators import (
 )
 from stationstats.plans import sql
 from stationstats.plans.feed_queries import feed_readings
-from stationstats.plans.jobs import summary_upsert_job
+from stationstats.plans.jobs import station_year_summaries, summary_upsert_job
+from stationstats.plans.line_queries import obs_lines
 from stationstats.sources.storage import run_folder
 from stationstats.sources.summaries import distinct_summaries, read_station_summaries
 
@@ -153,3 +154,26 @@ both_sides AS (
     SELECT station_id, year, tmin_sum, tmin_count, tmax_sum, tmax_count FROM stored
     UNION ALL SELECT station_id, year, tmin_sum, tmin_count, tmax_sum, tmax_count FROM fresh)
 SELECT station_id, year, {sql.summed_columns()} FROM both_sides GROUP BY station_id, year"""
+
+
+def summary_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station means over the stored summaries plus a new run's summaries of the raw lines.
+
+    The new run reduces the lines (malformed ones skipped) to station-year
+    summaries, exactly what a summary table job stores; they are merged with
+    the stored summaries and rolled up per station, which gives the same means
+    as one pass over every underlying reading.
+    """
+    fresh = station_year_summaries(obs_lines(spark, tables_dir).select("path", "line"), "drop")
+    merged = merge(stored_summaries(spark, tables_dir), fresh, keys=STATION)
+    return finalize(merged, STATION)
+
+
+SUMMARY_TABLE_MERGE_SQL = f"""WITH {sql.DISTINCT_SUMMARIES_CTE}, {sql.PARSED_LINES_CTE},
+temps AS (SELECT * FROM parsed WHERE NOT malformed AND element IN ('TMIN', 'TMAX')),
+fresh AS (SELECT station_id, year, {sql.summary_columns()} FROM temps GROUP BY station_id, year),
+both_sides AS (
+    SELECT station_id, tmin_sum, tmin_count, tmax_sum, tmax_count FROM stored
+    UNION ALL SELECT station_id, tmin_sum, tmin_count, tmax_sum, tmax_count FROM fresh),
+rolled AS (SELECT station_id, {sql.summed_columns()} FROM both_sides GROUP BY station_id)
+SELECT station_id, {sql.exact_means()} FROM rolled"""
