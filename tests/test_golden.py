@@ -82,7 +82,7 @@ def test_station_year_summary_table(spark, fresh_dir):
 
 
 def test_tmin_only_station_is_kept_and_every_tmin_counts(spark, fresh_dir):
-    # A TMIN reading seen before any TMAX of its station still counts.
+    # Made-up lines: a TMIN reading seen before any TMAX of its station still counts.
     files = {"1990.csv": "S1,19900101,TMIN,-10,,,E,\nS1,19900101,TMAX,5,,,E,\nS1,19900102,TMIN,-23,,,E,\nS2,19900101,TMIN,4,,,E,\n"}
     inputs = write_files(fresh_dir / "in", files)
     means_report(spark, inputs, str(fresh_dir / "out"))

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 
 from stationstats.operators import malformed_lines, parse_observations, select_elements, with_file_year
 
-# (line, row expected from the temperature filter, or None when nothing is kept,
-# or "error" when strict parsing must fail)
+# Made-up lines for the test, many deliberately malformed: (line, row expected
+# from the temperature filter, or None when nothing is kept, or "error" when
+# strict parsing must fail).
 CASES = [
     ("", "error"),
     ("S,18800101", "error"),

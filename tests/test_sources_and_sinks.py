@@ -88,6 +88,7 @@ def test_report_refuses_existing_folder_and_leaves_it(spark, golden_dir):
 
 
 def test_strict_job_writes_nothing_on_a_malformed_line(spark, fresh_dir):
+    # Made-up file with one deliberately malformed temperature line.
     write_files(fresh_dir / "in", {"1990.csv": "S,19900101,TMAX,5\nS,19900102,TMAX,abc\n"})
     with pytest.raises(PySparkException, match="malformed observation line"):
         means_report(spark, [str(fresh_dir / "in")], str(fresh_dir / "out"))
