@@ -99,8 +99,9 @@ def means_report(
 ) -> None:
     """Station means job: observation files to a sorted report folder.
 
-    Fails on the first malformed line unless ``on_malformed="drop"``; in that
-    case, and if ``output`` exists, nothing is written.
+    With the default ``on_malformed="fail"`` a malformed line fails the job;
+    ``"drop"`` skips such lines. An existing ``output`` is refused. A job that
+    fails writes nothing.
     """
     means_report_from_lines(read_line_files(spark, inputs), output, on_malformed, partitions)
 
