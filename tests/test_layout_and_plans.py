@@ -88,3 +88,14 @@ def test_feed_filters_reach_the_scan(spark, test_data_dir):
     plan = _plan(feed_queries.station_means(spark, str(test_data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(station_id), IsNotNull(value)]" in plan
     assert "ReadSchema: struct<station_id:string,element:string,value:bigint>" in plan
+
+
+def test_range_layout_splits_a_busy_station_but_keeps_global_order(spark):
+    obs = _readings(spark)
+    laid_out = cluster_sorted(obs, partitions=4, whole_keys=False)
+    parts = _partitions(laid_out)
+    keys = [(row.station_id, row.year) for rows in parts for row in rows]
+    assert keys == sorted(keys)
+    sizes = [len(rows) for rows in parts]
+    assert max(sizes) < 150
+    assert sorted(tuple(r) for r in laid_out.collect()) == sorted(tuple(r) for r in obs.collect())
