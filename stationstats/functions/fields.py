@@ -19,14 +19,18 @@ def trim_text(column: Column | str) -> Column:
     return F.btrim(F.col(column) if isinstance(column, str) else column, F.lit(TRIM_CHARACTERS))
 
 
-def line_fields(line: Column | str) -> Column:
+def line_fields(line: Column | str, max_fields: int | None = None) -> Column:
     """Split a line on commas, dropping trailing empty fields.
 
     Trailing commas are removed before the split, so ``"a,b,c,,,"`` gives three
-    fields. Fields that hold only blanks are not empty and are kept.
+    fields. Fields that hold only blanks are not empty and are kept. With
+    ``max_fields`` the split stops there and the last element holds the rest of
+    the line, so a caller that reads only the first fields does not pay for
+    splitting a long tail.
     """
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(F.rtrim(line, F.lit(",")), ",")
+    trimmed = F.rtrim(line, F.lit(","))
+    return F.split(trimmed, ",", max_fields) if max_fields else F.split(trimmed, ",")
 
 
 def field(fields: Column, position: int) -> Column:

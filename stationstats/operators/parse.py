@@ -33,6 +33,11 @@ ON_MALFORMED = ("fail", "drop", "skip_values")
 
 _FIELDS = "_fields"
 
+# Only fields 0, 2 and 3 are read and only "at least three fields" is tested, so
+# the split stops after the fifth field; the rest of a line (such as a long
+# free-text ninth field) stays in one piece.
+_SPLIT_LIMIT = 5
+
 
 class _Parts:
     """The parsed parts of a line, as expressions over its split fields."""
@@ -54,7 +59,7 @@ def _with_fields(lines: DataFrame, line_col: str) -> tuple[DataFrame, _Parts]:
     materialised fields instead of splitting the line again for every
     condition. Each line still gives exactly one row.
     """
-    split = lines.select(*lines.columns, F.explode(F.array(line_fields(line_col))).alias(_FIELDS))
+    split = lines.select(*lines.columns, F.explode(F.array(line_fields(line_col, _SPLIT_LIMIT))).alias(_FIELDS))
     return split, _Parts(F.col(_FIELDS))
 
 
