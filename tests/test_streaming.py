@@ -158,3 +158,22 @@ def test_late_file_with_an_old_time_is_still_read(spark, fresh_dir):
     os.utime(late, (old, old))
     _run(lambda: means_report_stream(spark, **args))
     assert [r.line for r in latest_report(spark, args["reports"]).collect()] == ["S,NaN,15.0"]
+
+
+def test_one_file_per_micro_batch_ends_equal_to_batch(spark, fresh_dir):
+    landing = fresh_dir / "landing"
+    write_files(landing, GOLDEN)
+    query = _run(
+        lambda: series_report_stream(
+            spark,
+            source=str(landing),
+            sink=str(fresh_dir / "sink"),
+            reports=str(fresh_dir / "reports"),
+            checkpoint=str(fresh_dir / "checkpoint"),
+            source_format="text",
+            max_files_per_trigger=1,
+        )
+    )
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
+    assert _report_batches(fresh_dir / "reports") == ["batch=0", "batch=1", "batch=2"]
+    assert sorted(r.line for r in latest_report(spark, str(fresh_dir / "reports")).collect()) == SERIES
