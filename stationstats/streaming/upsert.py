@@ -8,9 +8,9 @@ and the stream is exactly-once end to end.
 The current table is, for every key, the row of the highest batch. So that
 reading it does not grow with the age of the stream, every ``compact_every``
 batches the current table is also written whole to ``snapshots/batch=<id>``;
-a read takes the newest snapshot and only the changes after it (the batch
-number is a partition column, so older change folders are pruned, not read).
-Both steps are one aggregation with partial aggregation before its shuffle.
+a read takes the newest snapshot and only the change folders after it, by
+name, so older folders are neither listed nor read. Both steps are one
+aggregation with partial aggregation before its shuffle.
 """
 
 from __future__ import annotations
@@ -49,26 +49,37 @@ class UpsertLog:
             snapshot = self._latest(changed.sparkSession, upto=batch_id)
             snapshot.write.mode("overwrite").parquet(f"{self.snapshots}/{BATCH_COLUMN}={batch_id}")
 
-    def _snapshot_before(self, spark: SparkSession, upto: int | None) -> int | None:
+    def _batch_ids(self, spark: SparkSession, folder: str) -> list[int]:
         ids = []
-        for name in list_folder_names(spark, self.snapshots):
+        for name in list_folder_names(spark, folder):
             prefix, _, number = name.partition("=")
-            if prefix == BATCH_COLUMN and number.isdigit() and (upto is None or int(number) < upto):
+            if prefix == BATCH_COLUMN and number.isdigit():
                 ids.append(int(number))
-        return max(ids) if ids else None
+        return sorted(ids)
 
     def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        snapshot_id = self._snapshot_before(spark, upto)
-        changes = spark.read.parquet(self.changes)
-        if snapshot_id is not None:
-            changes = changes.where(F.col(BATCH_COLUMN) > snapshot_id)
-        if upto is not None:
-            changes = changes.where(F.col(BATCH_COLUMN) <= upto)
-        values = [c for c in changes.columns if c not in self.keys and c != BATCH_COLUMN]
-        rows = changes.select(*self.keys, *values, F.col(BATCH_COLUMN).cast("long").alias(BATCH_COLUMN))
+        snapshots = [i for i in self._batch_ids(spark, self.snapshots) if upto is None or i < upto]
+        snapshot_id = snapshots[-1] if snapshots else None
+        # Only the change folders after the snapshot are read (their names are
+        # listed, not their files), so a read does not grow with the batches
+        # behind the snapshot.
+        wanted = [
+            i
+            for i in self._batch_ids(spark, self.changes)
+            if (snapshot_id is None or i > snapshot_id) and (upto is None or i <= upto)
+        ]
+        parts = []
         if snapshot_id is not None:
             base = spark.read.parquet(f"{self.snapshots}/{BATCH_COLUMN}={snapshot_id}")
-            rows = base.select(*self.keys, *values, F.lit(snapshot_id).cast("long").alias(BATCH_COLUMN)).unionByName(rows)
+            parts.append(base.withColumn(BATCH_COLUMN, F.lit(snapshot_id).cast("long")))
+        if wanted:
+            paths = [f"{self.changes}/{BATCH_COLUMN}={i}" for i in wanted]
+            changes = spark.read.option("basePath", self.changes).parquet(*paths)
+            parts.append(changes.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")))
+        if not parts:
+            raise FileNotFoundError(f"[PATH_NOT_FOUND] no batch has been written to {self.path}")
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
         return latest.select(*self.keys, *(F.col("_row")[c].alias(c) for c in values))
 
