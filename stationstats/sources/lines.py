@@ -67,21 +67,31 @@ def lines_of_years(lines: DataFrame, years: Iterable[int], path_col: str = "path
 
     This is the table-form counterpart of :func:`read_year_files`: it selects
     ``YEAR.csv`` and ``YEAR.csv.gz`` files by base name, adds ``year`` and fails
-    with ``PATH_NOT_FOUND`` if a requested year has no file. The check reads
-    only the path column and brings at most one row per requested year to the
-    driver.
+    with ``PATH_NOT_FOUND`` if a requested year has no file.
+
+    A first pass reads only the path column and brings the names of the
+    matching files (one row per file) to the driver; the lines are then
+    selected with ``path IN (...)``, a filter the Parquet reader applies to
+    row-group statistics and dictionaries, so row groups of other files can be
+    skipped rather than read and parsed.
     """
     wanted = sorted({int(year) for year in years})
     if not wanted:
         raise ValueError("no years requested")
     names = [f"{year:04d}{suffix}" for year in wanted for suffix in (".csv", ".csv.gz")]
-    name = base_name(path_col)
-    selected = lines.where(name.isin(names)).withColumn("year", F.substring(name, 1, 4).cast("int"))
-    present = {row[0] for row in selected.select("year").distinct().collect()}
+    matching = lines.select(path_col).where(base_name(path_col).isin(names)).distinct()
+    paths = sorted(row[0] for row in matching.collect())
+    present = {int(base_name_of(path)[:4]) for path in paths}
     missing = [y for y in wanted if y not in present]
     if missing:
         raise FileNotFoundError(f"[PATH_NOT_FOUND] no yearly file for year(s) {missing}")
-    return selected
+    selected = lines.where(F.col(path_col).isin(paths))
+    return selected.withColumn("year", F.substring(base_name(path_col), 1, 4).cast("int"))
+
+
+def base_name_of(path: str) -> str:
+    """Last segment of a ``/``-separated path, in Python."""
+    return path.rsplit("/", 1)[-1]
 
 
 def read_observations(
