@@ -149,8 +149,9 @@ SELECT * FROM yearly"""
 
 def station_means_year_range(spark: SparkSession, tables_dir: str, years: Iterable[int] = MEANS_YEARS) -> DataFrame:
     """Station means over the files of a range of years, late files included."""
-    wanted = sorted({int(y) for y in years})
-    lines = add_file_year(obs_lines(spark, tables_dir).select("path", "line")).where(F.col("year").isin(wanted))
+    lines = lines_of_years(
+        obs_lines(spark, tables_dir).select("path", "line"), years, include_late=True, require_all=False
+    )
     return station_means(observations_to_aggregate(lines, "drop"))
 
 

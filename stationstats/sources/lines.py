@@ -62,12 +62,20 @@ def read_year_files(
     return lines.withColumn("year", file_year("path"))
 
 
-def lines_of_years(lines: DataFrame, years: Iterable[int], path_col: str = "path") -> DataFrame:
-    """Keep the lines of the main yearly files of the given years.
+def lines_of_years(
+    lines: DataFrame,
+    years: Iterable[int],
+    path_col: str = "path",
+    include_late: bool = False,
+    require_all: bool = True,
+) -> DataFrame:
+    """Keep the lines of the yearly files of the given years, with ``year`` added.
 
-    This is the table-form counterpart of :func:`read_year_files`: it selects
-    ``YEAR.csv`` and ``YEAR.csv.gz`` files by base name, adds ``year`` and fails
-    with ``PATH_NOT_FOUND`` if a requested year has no file.
+    By default only main files count (``YEAR.csv`` and ``YEAR.csv.gz``) and a
+    requested year without one fails with ``PATH_NOT_FOUND``, as
+    :func:`read_year_files` does for files on disk. ``include_late=True``
+    counts every file whose name starts with the year (``YEAR-late.csv`` too);
+    ``require_all=False`` accepts years without files.
 
     A first pass reads only the path column and brings the names of the
     matching files (one row per file) to the driver; the lines are then
@@ -78,12 +86,14 @@ def lines_of_years(lines: DataFrame, years: Iterable[int], path_col: str = "path
     wanted = sorted({int(year) for year in years})
     if not wanted:
         raise ValueError("no years requested")
-    names = [f"{year:04d}{suffix}" for year in wanted for suffix in (".csv", ".csv.gz")]
-    matching = lines.select(path_col).where(base_name(path_col).isin(names)).distinct()
-    paths = sorted(row[0] for row in matching.collect())
+    if include_late:
+        chosen = file_year(path_col).isin(wanted)
+    else:
+        chosen = base_name(path_col).isin([f"{year:04d}{suffix}" for year in wanted for suffix in (".csv", ".csv.gz")])
+    paths = sorted(row[0] for row in lines.select(path_col).where(chosen).distinct().collect())
     present = {int(base_name_of(path)[:4]) for path in paths}
     missing = [y for y in wanted if y not in present]
-    if missing:
+    if missing and require_all:
         raise FileNotFoundError(f"[PATH_NOT_FOUND] no yearly file for year(s) {missing}")
     selected = lines.where(F.col(path_col).isin(paths))
     return selected.withColumn("year", F.substring(base_name(path_col), 1, 4).cast("int"))
