@@ -99,3 +99,13 @@ def test_range_layout_splits_a_busy_station_but_keeps_global_order(spark):
     sizes = [len(rows) for rows in parts]
     assert max(sizes) < 150
     assert sorted(tuple(r) for r in laid_out.collect()) == sorted(tuple(r) for r in obs.collect())
+
+
+def test_year_selection_reaches_the_scan_as_a_file_filter(spark, test_data_dir):
+    from stationstats.sources.lines import lines_of_years
+
+    lines = line_queries.obs_lines(spark, str(test_data_dir / "sf0.001"))
+    plan = _plan(lines_of_years(lines, range(2017, 2021)))
+    assert "PushedFilters: [In(path, [" in plan
+    late = _plan(lines_of_years(lines, [2018], include_late=True, require_all=False))
+    assert "PushedFilters: [In(path, [" in late
