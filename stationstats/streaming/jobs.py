@@ -1,11 +1,13 @@
 """Streaming jobs that keep station summaries, means and reports current.
 
 Every job is a stateful streaming aggregation of sums and counts, keyed by
-station or by station and year, in update mode: each micro-batch emits only the
-keys it changed, with their new running totals, and those rows are upserted
-into an :class:`~stationstats.streaming.upsert.UpsertLog`. There is no
-watermark, because a late reading still counts whenever it arrives; the state
-holds one small row per key, never the readings themselves.
+station or by station and year. The summary jobs run in update mode: each
+micro-batch emits only the keys it changed, with their new running totals, and
+those rows are upserted into an :class:`~stationstats.streaming.upsert.UpsertLog`.
+The report jobs need every station each time, so they run in complete mode and
+render the whole report from the totals the state store hands over. There is
+no watermark, because a late reading still counts whenever it arrives; the
+state holds one small row per key, never the readings themselves.
 
 Progress, the set of files read and the aggregation state live in the
 checkpoint folder, so a stopped job resumes where it stopped without losing or
@@ -53,8 +55,9 @@ def _start(
     available_now: bool,
     processing_time: str,
     name: str | None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    writer = totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -110,14 +113,9 @@ def current_year_summaries(spark: SparkSession, sink: str) -> DataFrame:
     return UpsertLog(sink, STATION_YEAR).current(spark, _summary_schema(STATION_YEAR))
 
 
-def _report_writer(
-    log: UpsertLog, reports: str, render: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        log.write_batch(changed, batch_id)
-        spark = changed.sparkSession
-        summary = log.current(spark, _summary_schema(log.keys))
-        report = order_report(render(summary))
+def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    def on_batch(totals: DataFrame, batch_id: int) -> None:
+        report = order_report(render(totals))
         report.select("line").write.mode("overwrite").text(f"{reports}/{REPORT_BATCH}={int(batch_id)}")
 
     return on_batch
@@ -134,7 +132,6 @@ def _render_series(summary: DataFrame) -> DataFrame:
 def means_report_stream(
     spark: SparkSession,
     source: str,
-    sink: str,
     reports: str,
     checkpoint: str,
     source_format: str = "parquet",
@@ -144,20 +141,21 @@ def means_report_stream(
 ) -> StreamingQuery:
     """Station means report kept current as observation files land.
 
-    Malformed lines are skipped. After every micro-batch the whole report is
-    rendered from the current totals, sorted by station, into
-    ``reports/batch=<id>``; :func:`latest_report` reads the newest.
+    Malformed lines are skipped. The aggregation runs in complete mode: every
+    micro-batch hands over the full per-station totals from the state store
+    (one row per station), which are rendered, sorted by station, into
+    ``reports/batch=<id>``; :func:`latest_report` reads the newest. A replayed
+    batch overwrites its own folder.
     """
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop"), STATION)
-    on_batch = _report_writer(UpsertLog(sink, STATION), reports, _render_means)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "means_report")
+    on_batch = _report_writer(reports, _render_means)
+    return _start(totals, on_batch, checkpoint, available_now, processing_time, "means_report", "complete")
 
 
 def series_report_stream(
     spark: SparkSession,
     source: str,
-    sink: str,
     reports: str,
     checkpoint: str,
     source_format: str = "parquet",
@@ -165,11 +163,14 @@ def series_report_stream(
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Station series report kept current as yearly files land; year from the file name."""
+    """Station series report kept current as yearly files land; year from the file name.
+
+    Complete mode as in :func:`means_report_stream`, with station-year totals.
+    """
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
-    on_batch = _report_writer(UpsertLog(sink, STATION_YEAR), reports, _render_series)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "series_report")
+    on_batch = _report_writer(reports, _render_series)
+    return _start(totals, on_batch, checkpoint, available_now, processing_time, "series_report", "complete")
 
 
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:

@@ -31,7 +31,6 @@ def test_means_report_stream_over_landing_text_files(spark, fresh_dir):
     landing = fresh_dir / "landing"
     args = dict(
         source=str(landing),
-        sink=str(fresh_dir / "sink"),
         reports=str(fresh_dir / "reports"),
         checkpoint=str(fresh_dir / "checkpoint"),
         source_format="text",
@@ -56,7 +55,6 @@ def test_series_report_stream_takes_year_from_file_names(spark, fresh_dir):
     landing = fresh_dir / "landing"
     args = dict(
         source=str(landing),
-        sink=str(fresh_dir / "sink"),
         reports=str(fresh_dir / "reports"),
         checkpoint=str(fresh_dir / "checkpoint"),
         source_format="text",
@@ -145,7 +143,6 @@ def test_late_file_with_an_old_time_is_still_read(spark, fresh_dir):
     landing = fresh_dir / "landing"
     args = dict(
         source=str(landing),
-        sink=str(fresh_dir / "sink"),
         reports=str(fresh_dir / "reports"),
         checkpoint=str(fresh_dir / "checkpoint"),
         source_format="text",
@@ -167,7 +164,6 @@ def test_one_file_per_micro_batch_ends_equal_to_batch(spark, fresh_dir):
         lambda: series_report_stream(
             spark,
             source=str(landing),
-            sink=str(fresh_dir / "sink"),
             reports=str(fresh_dir / "reports"),
             checkpoint=str(fresh_dir / "checkpoint"),
             source_format="text",
