@@ -173,9 +173,9 @@ SUMMARY_TABLE_JOB_SQL = f"""WITH {_TEMPERATURE_LINES_CTE}
 SELECT station_id, year, {sql.summary_columns()} FROM temps GROUP BY station_id, year"""
 
 
-def _means_report(spark: SparkSession, lines: DataFrame, on_malformed: str) -> DataFrame:
+def _means_report(spark: SparkSession, lines: DataFrame, on_malformed: str, partitions: int = 1) -> DataFrame:
     folder = run_folder(spark, "means-report")
-    means_report_from_lines(lines, folder, on_malformed=on_malformed)
+    means_report_from_lines(lines, folder, on_malformed=on_malformed, partitions=partitions)
     return _report_rows(spark, folder)
 
 
@@ -199,6 +199,19 @@ MEANS_REPORT_LENIENT_SQL = f"""WITH {_LINE_STATION_MEANS_CTE}
 SELECT station_id, {sql.means_line()} AS line FROM means"""
 
 
+def means_report_partitioned(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
+    """The lenient station means job written as ``partitions`` sorted part files.
+
+    Each part file holds a contiguous range of station ids in byte order and
+    the ranges ascend with the part number, so reading the files in name order
+    gives the whole report sorted; several tasks write it instead of one.
+    """
+    return _means_report(spark, obs_lines(spark, tables_dir).select("path", "line"), "drop", partitions)
+
+
+MEANS_REPORT_PARTITIONED_SQL = MEANS_REPORT_LENIENT_SQL
+
+
 def means_report_years(spark: SparkSession, tables_dir: str, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """The strict station means job over the named years' main files."""
     lines = lines_of_years(obs_lines(spark, tables_dir).select("path", "line_no", "line"), years)

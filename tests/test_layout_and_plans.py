@@ -109,3 +109,19 @@ def test_year_selection_reaches_the_scan_as_a_file_filter(spark, test_data_dir):
     assert "PushedFilters: [In(path, [" in plan
     late = _plan(lines_of_years(lines, [2018], include_late=True, require_all=False))
     assert "PushedFilters: [In(path, [" in late
+
+
+def test_partitioned_means_report_files_hold_ascending_ranges(spark, test_data_dir, fresh_dir):
+    from stationstats.plans.jobs import means_report_from_lines
+    from tests.conftest import read_lines
+
+    lines = line_queries.obs_lines(spark, str(test_data_dir / "sf0.01")).select("path", "line")
+    out = fresh_dir / "report"
+    means_report_from_lines(lines, str(out), on_malformed="drop", partitions=4)
+    parts = sorted(out.glob("part-*"))
+    assert len(parts) == 4
+    per_file = [[line.split(",", 1)[0] for line in part.read_text().splitlines()] for part in parts]
+    assert all(ids == sorted(ids) and ids for ids in per_file)
+    flat = [station for ids in per_file for station in ids]
+    assert flat == sorted(flat) and len(flat) == len(set(flat))
+    assert read_lines(out) == sorted(read_lines(out), key=lambda line: line.split(",", 1)[0].encode())
