@@ -7,6 +7,7 @@ from stationstats.streaming.jobs import (
     means_report_stream,
     series_report_stream,
     station_means_stream,
+    summary_table_stream,
     year_summaries_stream,
 )
 from stationstats.streaming.sources import stream_daily_obs, stream_lines
@@ -22,5 +23,6 @@ __all__ = [
     "station_means_stream",
     "stream_daily_obs",
     "stream_lines",
+    "summary_table_stream",
     "year_summaries_stream",
 ]

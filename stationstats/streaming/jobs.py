@@ -113,6 +113,28 @@ def current_year_summaries(spark: SparkSession, sink: str) -> DataFrame:
     return UpsertLog(sink, STATION_YEAR).current(spark, _summary_schema(STATION_YEAR))
 
 
+def summary_table_stream(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    source_format: str = "parquet",
+    available_now: bool = True,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the station-year summary table of landing observation files in ``sink``.
+
+    The streaming form of the summary table job: malformed lines are skipped,
+    the year comes from the file name, and only the station-years a new file
+    changed are upserted. Read the table with :func:`current_year_summaries`.
+    """
+    lines = stream_lines(spark, source, source_format, max_files_per_trigger)
+    totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
+    log = UpsertLog(sink, STATION_YEAR)
+    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "summary_table")
+
+
 def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def on_batch(totals: DataFrame, batch_id: int) -> None:
         report = order_report(render(totals))

@@ -173,3 +173,19 @@ def test_one_file_per_micro_batch_ends_equal_to_batch(spark, fresh_dir):
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
     assert _report_batches(fresh_dir / "reports") == ["batch=0", "batch=1", "batch=2"]
     assert sorted(r.line for r in latest_report(spark, str(fresh_dir / "reports")).collect()) == SERIES
+
+
+def test_summary_table_stream_ends_equal_to_the_batch_table(spark, fresh_dir):
+    from stationstats.plans.jobs import station_year_summaries
+    from stationstats.sources.lines import read_line_files
+    from stationstats.streaming import summary_table_stream
+
+    landing = fresh_dir / "landing"
+    args = (str(landing), str(fresh_dir / "sink"), str(fresh_dir / "checkpoint"))
+    write_files(landing, {"1880.csv": GOLDEN["1880.csv"]})
+    _run(lambda: summary_table_stream(spark, *args, source_format="text"))
+    write_files(landing, {"1881.csv": GOLDEN["1881.csv"], "1883.csv": GOLDEN["1883.csv"] + "S,1,TMAX,bad\n"})
+    _run(lambda: summary_table_stream(spark, *args, source_format="text"))
+    got = sorted(tuple(r) for r in current_year_summaries(spark, str(fresh_dir / "sink")).collect())
+    expected = sorted(tuple(r) for r in station_year_summaries(read_line_files(spark, str(landing))).collect())
+    assert got == expected and len(got) == 6
