@@ -54,12 +54,9 @@ def _start(
     checkpoint: str,
     available_now: bool,
     processing_time: str,
-    name: str | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
     writer = totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -79,8 +76,7 @@ def station_means_stream(
     """
     readings = readings_from_feed(stream_daily_obs(spark, source, max_files_per_trigger))
     log = UpsertLog(sink, STATION)
-    return _start(summarize(readings, STATION), log.write_batch, checkpoint, available_now, processing_time,
-                  "station_means")
+    return _start(summarize(readings, STATION), log.write_batch, checkpoint, available_now, processing_time)
 
 
 def current_station_means(spark: SparkSession, sink: str) -> DataFrame:
@@ -104,8 +100,7 @@ def year_summaries_stream(
     """
     readings = readings_from_feed(stream_daily_obs(spark, source, max_files_per_trigger))
     log = UpsertLog(sink, STATION_YEAR)
-    return _start(summarize(readings, STATION_YEAR), log.write_batch, checkpoint, available_now, processing_time,
-                  "year_summaries")
+    return _start(summarize(readings, STATION_YEAR), log.write_batch, checkpoint, available_now, processing_time)
 
 
 def current_year_summaries(spark: SparkSession, sink: str) -> DataFrame:
@@ -132,7 +127,7 @@ def summary_table_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     log = UpsertLog(sink, STATION_YEAR)
-    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "summary_table")
+    return _start(totals, log.write_batch, checkpoint, available_now, processing_time)
 
 
 def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -172,7 +167,7 @@ def means_report_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop"), STATION)
     on_batch = _report_writer(reports, _render_means)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "means_report", "complete")
+    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete")
 
 
 def series_report_stream(
@@ -192,7 +187,7 @@ def series_report_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     on_batch = _report_writer(reports, _render_series)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "series_report", "complete")
+    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete")
 
 
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:
