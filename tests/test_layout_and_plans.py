@@ -53,19 +53,38 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_python_in_any_plan(spark, test_data_dir):
-    tables = str(test_data_dir / "sf0.001")
-    frames = [
-        feed_queries.format_series(spark, tables),
-        feed_queries.spread_elements(spark, tables),
-        line_queries.parse_observations_lenient(spark, tables),
-        line_queries.union_observations(spark, tables),
-        summary_queries.means_from_summaries_and_feed(spark, tables),
-        summary_queries.series_report_from_summaries(spark, tables),
-    ]
-    for df in frames:
-        plan = _plan(df)
-        assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+WRITING_QUERIES = {
+    "write_report",
+    "malformed_lines",
+    "stage_observations",
+    "summary_table_job",
+    "summary_upsert",
+    "means_report",
+    "means_report_lenient",
+    "means_report_years",
+    "means_report_partitioned",
+    "series_report",
+    "series_report_lenient",
+    "series_report_years",
+    "series_report_consistent",
+}
+HELPERS = {"feed_readings", "obs_lines", "stored_summaries"}
+
+
+def _lazy_queries():
+    import inspect
+
+    for module in (feed_queries, line_queries, summary_queries):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                if name not in WRITING_QUERIES and name not in HELPERS:
+                    yield name, function
+
+
+@pytest.mark.parametrize("name,query", list(_lazy_queries()), ids=[n for n, _ in _lazy_queries()])
+def test_no_python_in_any_plan(spark, test_data_dir, name, query):
+    plan = _plan(query(spark, str(test_data_dir / "sf0.001")))
+    assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
 def test_line_jobs_read_only_the_columns_they_need(spark, test_data_dir):
