@@ -198,22 +198,37 @@ def _parse_args(argv: Sequence[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=("means", "series"))
     parser.add_argument("--lenient", action="store_true", help="skip malformed lines instead of failing")
     parser.add_argument("--partitions", type=int, default=1, help="number of sorted output files")
+    parser.add_argument(
+        "--years",
+        help="FIRST:LAST; read only YEAR.csv or YEAR.csv.gz for these years under the input folder, "
+        "failing if a year has none",
+    )
     parser.add_argument("paths", nargs="*", help="<in> [<in>...] <out>")
     args = parser.parse_intermixed_args(list(argv))
     if len(args.paths) < 2:
-        parser.error("usage: stationstats {means,series} [--lenient] <in> [<in>...] <out>")
+        parser.error("usage: stationstats {means,series} [--lenient] [--years FIRST:LAST] <in> [<in>...] <out>")
+    if args.years:
+        first, _, last = args.years.partition(":")
+        if not (first.isdigit() and (last or first).isdigit()) or len(args.paths) != 2:
+            parser.error("--years takes FIRST:LAST and exactly one input folder")
+        args.years = range(int(first), int(last or first) + 1)
     return args
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Command line: ``stationstats means|series [--lenient] <in> [<in>...] <out>``.
+    """Command line: ``stationstats means|series [--lenient] [--years FIRST:LAST] <in> [<in>...] <out>``.
 
-    Fewer than two paths is a usage error (exit status 2).
+    Fewer than two paths is a usage error (exit status 2). With ``--years``
+    the single input is a folder (or glob) holding the yearly files.
     """
     args = _parse_args(sys.argv[1:] if argv is None else argv)
     spark = spark or SparkSession.builder.appName(f"stationstats-{args.job}").getOrCreate()
     *inputs, output = args.paths
     on_malformed = "drop" if args.lenient else "fail"
-    job = means_report if args.job == "means" else series_report
-    job(spark, inputs, output, on_malformed=on_malformed, partitions=args.partitions)
+    if args.years:
+        job = means_report_years if args.job == "means" else series_report_years
+        job(spark, inputs[0], args.years, output, on_malformed=on_malformed, partitions=args.partitions)
+    else:
+        job = means_report if args.job == "means" else series_report
+        job(spark, inputs, output, on_malformed=on_malformed, partitions=args.partitions)
     return 0

@@ -155,6 +155,10 @@ def test_command_line_needs_input_and_output(spark, fresh_dir):
     inputs = write_files(fresh_dir / "in", GOLDEN)
     assert main(["series", *inputs, str(fresh_dir / "out")], spark=spark) == 0
     assert read_lines(fresh_dir / "out")[0] == "STA00000001,[(1880,-37.0,12.0),(1881,NULL,20.0),(1883,-8.0,31.0)]"
+    assert main(["series", "--years", "1880:1881", str(fresh_dir / "in"), str(fresh_dir / "out3")], spark=spark) == 0
+    assert read_lines(fresh_dir / "out3")[0] == "STA00000001,[(1880,-37.0,12.0),(1881,0.0,20.0)]"
+    with pytest.raises(SystemExit):
+        main(["series", "--years", "1880:1882", str(fresh_dir / "in"), str(fresh_dir / "a"), str(fresh_dir / "b")])
     assert main(["means", "--lenient", *inputs, "--partitions", "2", str(fresh_dir / "out2")], spark=spark) == 0
     assert read_lines(fresh_dir / "out2") == [
         "STA00000001,-27.666666666666668,19.0",
