@@ -48,6 +48,9 @@ def _summary_schema(keys: Sequence[str]) -> str:
     return ", ".join([*(f"{k} {types[k]}" for k in keys), *(f"{m} bigint" for m in SUMMARY_MEASURES)])
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def _start(
     totals: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -55,10 +58,26 @@ def _start(
     available_now: bool,
     processing_time: str,
     output_mode: str = "update",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start the query; ``state_partitions`` sets its number of state partitions.
+
+    Spark fixes a streaming query's shuffle partitions, and with them its state
+    partitions, when the checkpoint is first used, from the session setting at
+    start; restarts keep the checkpoint's number. The setting is applied only
+    while the query starts, so other work in the session is not affected.
+    """
     writer = totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = totals.sparkSession
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def station_means_stream(
@@ -69,6 +88,7 @@ def station_means_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-station TMIN/TMAX sums and counts of the typed feed in ``sink``.
 
@@ -76,7 +96,8 @@ def station_means_stream(
     """
     readings = readings_from_feed(stream_daily_obs(spark, source, max_files_per_trigger))
     log = UpsertLog(sink, STATION)
-    return _start(summarize(readings, STATION), log.write_batch, checkpoint, available_now, processing_time)
+    totals = summarize(readings, STATION)
+    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
 
 
 def current_station_means(spark: SparkSession, sink: str) -> DataFrame:
@@ -92,6 +113,7 @@ def year_summaries_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the station-year sum-and-count table of the typed feed in ``sink``.
 
@@ -100,7 +122,8 @@ def year_summaries_stream(
     """
     readings = readings_from_feed(stream_daily_obs(spark, source, max_files_per_trigger))
     log = UpsertLog(sink, STATION_YEAR)
-    return _start(summarize(readings, STATION_YEAR), log.write_batch, checkpoint, available_now, processing_time)
+    totals = summarize(readings, STATION_YEAR)
+    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
 
 
 def current_year_summaries(spark: SparkSession, sink: str) -> DataFrame:
@@ -117,6 +140,7 @@ def summary_table_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the station-year summary table of landing observation files in ``sink``.
 
@@ -127,7 +151,7 @@ def summary_table_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     log = UpsertLog(sink, STATION_YEAR)
-    return _start(totals, log.write_batch, checkpoint, available_now, processing_time)
+    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
 
 
 def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -155,6 +179,7 @@ def means_report_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Station means report kept current as observation files land.
 
@@ -167,7 +192,7 @@ def means_report_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop"), STATION)
     on_batch = _report_writer(reports, _render_means)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete")
+    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete", state_partitions)
 
 
 def series_report_stream(
@@ -179,6 +204,7 @@ def series_report_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Station series report kept current as yearly files land; year from the file name.
 
@@ -187,7 +213,7 @@ def series_report_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     on_batch = _report_writer(reports, _render_series)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete")
+    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete", state_partitions)
 
 
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:

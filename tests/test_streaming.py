@@ -189,3 +189,23 @@ def test_summary_table_stream_ends_equal_to_the_batch_table(spark, fresh_dir):
     got = sorted(tuple(r) for r in current_year_summaries(spark, str(fresh_dir / "sink")).collect())
     expected = sorted(tuple(r) for r in station_year_summaries(read_line_files(spark, str(landing))).collect())
     assert got == expected and len(got) == 6
+
+
+def test_state_partitions_apply_to_the_query_only(spark, fresh_dir):
+    landing = fresh_dir / "landing"
+    write_files(landing, {"1880.csv": GOLDEN["1880.csv"]})
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = _run(
+        lambda: means_report_stream(
+            spark,
+            source=str(landing),
+            reports=str(fresh_dir / "reports"),
+            checkpoint=str(fresh_dir / "checkpoint"),
+            source_format="text",
+            state_partitions=2,
+        )
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted((fresh_dir / "checkpoint" / "offsets").glob("[0-9]*"))
+    assert '"spark.sql.shuffle.partitions":"2"' in offsets[-1].read_text()
+    assert query.lastProgress["numInputRows"] == 9
