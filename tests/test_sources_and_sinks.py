@@ -204,3 +204,15 @@ def test_write_report_overwrite_keeps_previous(spark, fresh_dir):
         write_report(spark.createDataFrame([("again",)], "line string"), folder)
     with pytest.raises(ValueError):
         write_report(spark.createDataFrame([("x",)], "line string"), folder, mode="append")
+
+
+def test_arguments_are_checked_before_any_work(spark):
+    from stationstats.operators import parse_observations
+
+    with pytest.raises(ValueError):
+        read_line_files(spark, [])
+    lines = spark.createDataFrame([("d/2017.csv", "A,1,TMAX,1")], "path string, line string")
+    with pytest.raises(ValueError):
+        lines_of_years(lines, [])
+    with pytest.raises(ValueError, match="on_malformed"):
+        parse_observations(lines, "ignore")
