@@ -43,7 +43,7 @@ class Similarity:
     depth: int = 4
     missed: float = 1e-5
     crowded: int = 32
-    block: int = 2048
+    block_bytes: int = 16 << 20
 
     @property
     def orders(self) -> int:
@@ -152,23 +152,19 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-_FOUND = "a bigint, b bigint, region bigint, sketch binary"
+_FOUND = "a bigint, b bigint, region bigint"
 
 
 def _neighbours(like: Similarity):
-    """Candidates among sorted rows of ``_planted``, as (a, b); members of crowded regions, as (a, region, sketch)."""
+    """Candidates among sorted rows of ``_planted``, as (a, b); members of crowded regions, as (a, region)."""
 
     def found(a, b) -> pa.RecordBatch:
-        none = pa.nulls(len(a), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), none, pa.nulls(len(a), pa.binary())],
-            ["a", "b", "region", "sketch"],
-        )
+        ends = pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))
+        return pa.RecordBatch.from_arrays([*ends, pa.nulls(len(a), pa.int64())], ["a", "b", "region"])
 
-    def members(region, ids, sketch) -> pa.RecordBatch:
+    def members(region, ids) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(region), pa.array([x.tobytes() for x in sketch], pa.binary())],
-            ["a", "b", "region", "sketch"],
+            [pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(region)], ["a", "b", "region"]
         )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +190,7 @@ def _neighbours(like: Similarity):
                     if len(close):
                         yield found(ids[close], ids[close + lag])
             if many.any():
-                yield members(region[many], ids[many], sketch[many])
+                yield members(region[many], ids[many])
 
         for batch in batches:
             if not batch.num_rows:
@@ -216,51 +212,64 @@ def _neighbours(like: Similarity):
 
 
 def _across(like: Similarity):
-    """Candidates of one block pair of a crowded region whose ends lie in different groups."""
-
-    def pairs(table: pa.Table) -> pa.Table:
-        ids, group, sketch = table["id"].to_numpy(), table["grp"].to_numpy(), _sketches(table["sketch"])
-        left, right = (np.flatnonzero(table[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right"))
-        out = []
-        for i in left.tolist():
-            other = right[group[right] != group[i]]
-            close = other[(sketch[other] == sketch[i]).sum(axis=1) >= like.enough]
-            out.append(np.stack([np.minimum(ids[i], ids[close]), np.maximum(ids[i], ids[close])]))
-        a, b = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-        return pa.table({"a": a, "b": b})
-
-    return pairs
-
-
-def _unlinked_candidates(crowds: DataFrame, groups: DataFrame, like: Similarity) -> DataFrame:
-    """Pairs of crowded regions that the linked neighbours left in different groups.
-
-    Regions that lie wholly in one group are done. The rows of the others are
-    dealt into blocks of bounded size, and each pair of blocks is compared in a
-    task of its own.
+    """Links within one pair of blocks of a crowded region whose ends lie in different groups."""
+
+    def links(table: pa.Table) -> pa.Table:
+        ids, group = table["id"].to_numpy(), table["grp"].to_numpy()
+        left, right = (table[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        size = np.array([len(x) for x in sets])
+        _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        at = np.concatenate([[0], np.cumsum(size)])
+        names, count = np.unique(group, return_counts=True)
+        small = group != names[count.argmax()]  # any pair across groups has an end outside the largest one
+        mark = np.zeros(int(flat.max()) + 1, np.int32)
+        a, b = [], []
+        for i in np.flatnonzero(small).tolist():
+            own = flat[at[i] : at[i + 1]]
+            mark[own] = 1
+            common = np.add.reduceat(mark[flat], at[:-1])
+            mark[own] = 0
+            linked = 100 * common >= like.percent * (size + size[i] - common)
+            linked &= (group != group[i]) & ((left[i] & right) | (right[i] & left))
+            _, first = np.unique(group[linked], return_index=True)  # one link to each other group joins them
+            other = ids[linked][first]
+            a.append(np.full(len(other), ids[i]))
+            b.append(other)
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    return links
+
+
+def _links_across(crowds: DataFrame, groups: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
+    """Links of crowded regions that the linked neighbours left in different groups.
+
+    Regions that lie wholly in one group are done. The members of the others are
+    dealt into blocks that hold a bounded number of shingles, and each pair of
+    blocks is compared, over the full sets, in a group of its own.
     """
     members = crowds.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "region", "id", "sketch", F.coalesce("component", "id").alias("grp")
-    )
-    split = (
-        members.groupBy("region")
-        .agg(F.count("*").alias("n"), F.min("grp").alias("low"), F.max("grp").alias("high"))
-        .where("low <> high")
-        .select("region", F.ceil(F.col("n") / like.block).cast("int").alias("blocks"))
+        "region", "id", F.coalesce("component", "id").alias("grp")
     )
-    dealt = members.join(split, "region").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    sided = dealt.select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select(
-        "region", "id", "grp", "sketch",
+    mixed = members.groupBy("region").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
+    members = stored(members.join(mixed.select("region"), "region"))
+    if members.isEmpty():
+        return members.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    members = members.join(_full_sets(members.select("id"), texts, text_keys, like), "id")
+    size = members.groupBy("region").agg(F.sum(F.octet_length("shingles")).alias("size"))
+    size = size.select("region", F.ceil(F.col("size") / like.block_bytes).cast("int").alias("blocks"))
+    dealt = members.join(size, "region").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    sided = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "region", "id", "grp", "shingles",
         F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         (F.col("own") <= F.col("other")).alias("is_left"), (F.col("own") >= F.col("other")).alias("is_right"),
     )
     return sided.groupBy("region", "i", "j").applyInArrow(_across(like), "a bigint, b bigint").distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
-    """The candidate pairs of sets that are similar enough, compared over their full shingles."""
+def _full_sets(ids: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
+    """``id, shingles``: the full shingle sets of the given set ids, computed once from the texts."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,6 +280,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: S
                 ["id", "shingles"],
             )
 
+    wanted = ids.distinct().join(text_keys, "id").select("text_key")
+    found = texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
+    return stored(found.mapInArrow(sets, "id bigint, shingles binary"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
+    """The candidate pairs of sets that are similar enough, compared over their full shingles."""
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -281,13 +298,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: S
                 linked.append(100 * common >= like.percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(text_keys, "id").select("text_key")
-    full = stored(
-        texts.join(wanted, "text_key", "left_semi")
-        .dropDuplicates(["text_key"])
-        .select("text")
-        .mapInArrow(sets, "id bigint, shingles binary")
-    )
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, text_keys, like)
     return (
         pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -317,10 +328,10 @@ def near_duplicates(
     text_keys = classes.select("id", "text_key")
     links = stored(_confirmed(found.where("region is null").select("a", "b").distinct(), texts, text_keys, like))
     groups = connected_components(links)
-    crowds = found.where("region is not null").select("region", F.col("a").alias("id"), "sketch").distinct()
-    more = stored(_unlinked_candidates(crowds, groups, like))
+    crowds = found.where("region is not null").select("region", F.col("a").alias("id")).distinct()
+    more = stored(_links_across(crowds, groups, texts, text_keys, like))
     if not more.isEmpty():
-        groups = connected_components(links.union(_confirmed(more, texts, text_keys, like)))
+        groups = connected_components(groups.toDF("a", "b").union(more))
     named = groups.join(classes.select(F.col("id").alias("node"), "first_doc"), "node")
     leaders = named.groupBy("component").agg(F.min("first_doc").alias("leader"))
     leaders = named.join(leaders, "component").select(F.col("node").alias("id"), "leader")
