@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import stored
-from stationstats.llm.words import ALPHANUMERIC, gram_hashes, hashed_words, mix
+from stationstats.llm.words import ALPHANUMERIC, gram_hashes, hashed_words, mix, smaller_batches
 
 GRAM = 5
 FILTER_BITS = 25  # the filter of benchmark hashes holds 2**25 bits, 4 MB, whatever the benchmark's size
@@ -66,7 +66,7 @@ def _item_grams(items: DataFrame, window: int) -> DataFrame:
     """``gram, size, item, near`` for every benchmark item: its kept grams, or itself whole when it is short."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller_batches(batches, 1):
             words, at, _, _ = hashed_words(batch.column(1), ALPHANUMERIC)
             where, grams = _kept_grams(words, at, window)
             near, size = _binaries(_around(words, at, where, window, 1)), np.full(len(where), window)
@@ -98,7 +98,7 @@ def _filter_bits(grams: DataFrame) -> np.ndarray:
 
 def _document_grams(bits, window: int, shorts: list[int]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller_batches(batches, 2):
             words, at, _, _ = hashed_words(batch.column(2), ALPHANUMERIC)
             found = []
             for size in [window, *shorts]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import connected_components, stored
-from stationstats.llm.words import SPACED, gram_hashes, hashed_words, mix
+from stationstats.llm.words import SPACED, gram_hashes, hashed_words, mix, smaller_batches
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def shingled(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _multipliers(like.positions)
-        for batch in batches:
+        for batch in smaller_batches(batches, 2):
             words, at, _, _ = hashed_words(batch.column(2), SPACED)
             sizes, ids, signatures = [], [], []
             for first, end in zip(at[:-1].tolist(), at[1:].tolist()):
@@ -272,7 +272,7 @@ def _full_sets(ids: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Sim
     """``id, shingles``: the full shingle sets of the given set ids, computed once from the texts."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller_batches(batches, 0):
             words, at, _, _ = hashed_words(batch.column(0), SPACED)
             own = [shingle_set(words[i:j], like.shingle) for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
             yield pa.RecordBatch.from_arrays(

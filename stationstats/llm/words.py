@@ -13,6 +13,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -67,6 +68,21 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def smaller_batches(batches, column: int, size: int = 8 << 20):
+    """The same rows in record batches whose texts in ``column`` take about ``size`` bytes, one text at least."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        total = np.cumsum(lengths, dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = total[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(total, before + size, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _slices(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):
     """Cut points (in bytes) so that each slice ends at the end of a text or after a separator."""
     at, end = 0, len(raw)
