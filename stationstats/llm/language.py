@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from stationstats.llm.words import mix, smaller_batches, text_buffer
 
@@ -72,6 +73,12 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return codes, first, end, np.searchsorted(at, first, "right") - 1
 
 
+def vocabulary(path: str) -> list[str]:
+    """The pieces of a sentencepiece model file."""
+    model = SentencePieceProcessor(model_file=path)
+    return [model.id_to_piece(k) for k in range(model.get_piece_size())]
+
+
 @dataclass(frozen=True)
 class Pieces:
     """The letter pieces of a vocabulary, found by hash: inside words and at their start."""

@@ -43,7 +43,7 @@ class Similarity:
     depth: int = 4
     missed: float = 1e-5
     crowded: int = 32
-    block_bytes: int = 16 << 20
+    block_bytes: int = 8 << 20
 
     @property
     def orders(self) -> int:
@@ -217,7 +217,7 @@ def _across(like: Similarity):
     def links(table: pa.Table) -> pa.Table:
         ids, group = table["id"].to_numpy(), table["grp"].to_numpy()
         left, right = (table[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right"))
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sets = _sets(table["text"], like)
         size = np.array([len(x) for x in sets])
         _, flat = np.unique(np.concatenate(sets), return_inverse=True)
         at = np.concatenate([[0], np.cumsum(size)])
@@ -246,7 +246,7 @@ def _links_across(crowds: DataFrame, groups: DataFrame, texts: DataFrame, text_k
     """Links of crowded regions that the linked neighbours left in different groups.
 
     Regions that lie wholly in one group are done. The members of the others are
-    dealt into blocks that hold a bounded number of shingles, and each pair of
+    dealt into blocks that hold a bounded amount of text, and each pair of
     blocks is compared, over the full sets, in a group of its own.
     """
     members = crowds.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
@@ -256,55 +256,48 @@ def _links_across(crowds: DataFrame, groups: DataFrame, texts: DataFrame, text_k
     members = stored(members.join(mixed.select("region"), "region"))
     if members.isEmpty():
         return members.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    members = members.join(_full_sets(members.select("id"), texts, text_keys, like), "id")
-    size = members.groupBy("region").agg(F.sum(F.octet_length("shingles")).alias("size"))
+    members = _with_texts(members, "id", "text", texts, text_keys)
+    size = members.groupBy("region").agg(F.sum(F.octet_length("text")).alias("size"))
     size = size.select("region", F.ceil(F.col("size") / like.block_bytes).cast("int").alias("blocks"))
     dealt = members.join(size, "region").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     sided = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "region", "id", "grp", "shingles",
+        "region", "id", "grp", "text",
         F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         (F.col("own") <= F.col("other")).alias("is_left"), (F.col("own") >= F.col("other")).alias("is_right"),
     )
     return sided.groupBy("region", "i", "j").applyInArrow(_across(like), "a bigint, b bigint").distinct()
 
 
-def _full_sets(ids: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
-    """``id, shingles``: the full shingle sets of the given set ids, computed once from the texts."""
+def _sets(texts: pa.Array, like: Similarity) -> list[np.ndarray]:
+    """The full shingle set of each text."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    words, at, _, _ = hashed_words(texts, SPACED)
+    return [shingle_set(words[i:j], like.shingle) for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in smaller_batches(batches, 0):
-            words, at, _, _ = hashed_words(batch.column(0), SPACED)
-            own = [shingle_set(words[i:j], like.shingle) for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(x) for x in own], pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())],
-                ["id", "shingles"],
-            )
 
-    wanted = ids.distinct().join(text_keys, "id").select("text_key")
-    found = texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    return stored(found.mapInArrow(sets, "id bigint, shingles binary"))
+def _with_texts(ids: DataFrame, column: str, text: str, texts: DataFrame, text_keys: DataFrame) -> DataFrame:
+    """``ids`` with the text of the set that ``column`` names."""
+    wanted = text_keys.join(ids.select(F.col(column).alias("id")).distinct(), "id")
+    found = texts.join(wanted, "text_key").dropDuplicates(["id"]).select(F.col("id").alias(column), F.col("text").alias(text))
+    return ids.join(found, column)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
     """The candidate pairs of sets that are similar enough, compared over their full shingles."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller_batches(batches, 2):
             linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)])
+            for x, y in zip(_sets(batch.column(2), like), _sets(batch.column(3), like)):
+                both = np.concatenate([x, y])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * common >= like.percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, text_keys, like)
-    return (
-        pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(check, "a bigint, b bigint")
-    )
+    full = _with_texts(_with_texts(pairs, "a", "x", texts, text_keys), "b", "y", texts, text_keys)
+    return full.select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
 def near_duplicates(
