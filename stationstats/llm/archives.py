@@ -28,8 +28,7 @@ _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 
 def _chunked(payload: bytes, size: int = 1 << 16) -> bytes:
     out = []
-    for at in range(0, len(payload), size):
-        part = payload[at : at + size]
+    for part in _segments(payload, size):
         out += (b"%x\r\n" % len(part), part, b"\r\n")
     return b"".join([*out, b"0\r\n\r\n"])
 
