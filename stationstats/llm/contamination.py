@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import stored
+from stationstats.llm.key_filter import key_bits, may_hold
 from stationstats.llm.words import ALPHANUMERIC, gram_hashes, hashed_words, mix, smaller_batches
 
 GRAM = 5
-FILTER_BITS = 25  # the filter of benchmark hashes holds 2**25 bits, 4 MB, whatever the benchmark's size
 
 
 def _kept_grams(words: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,16 +86,6 @@ def _item_grams(items: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(rows, "gram bigint, size int, item string, near binary").distinct()
 
 
-def _filter_bits(grams: DataFrame) -> np.ndarray:
-    """A bit for each value of the low hash bits, set where a benchmark gram has it."""
-    low = F.col("gram").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
-    parts = grams.groupBy(F.bitmap_bucket_number(low).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(low)).alias("bits"))
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for part, found in parts.toLocalIterator():
-        bits[(part - 1) * 4096 : part * 4096] = np.frombuffer(found, np.uint8)
-    return bits
-
-
 def _document_grams(bits, window: int, shorts: list[int]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller_batches(batches, 2):
@@ -103,8 +93,7 @@ def _document_grams(bits, window: int, shorts: list[int]):
             found = []
             for size in [window, *shorts]:
                 where, grams = _kept_grams(words, at, window) if size == window else _whole_grams(words, at, size)
-                low = grams & np.uint64((1 << FILTER_BITS) - 1)
-                known = (bits.value[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                known = may_hold(bits.value, grams)
                 where, grams = where[known], grams[known]
                 near = _binaries(_around(words, at, where, window, 0)) if size == window else pa.nulls(len(where), pa.binary())
                 found.append((where, grams, np.full(len(where), size), near))
@@ -177,7 +166,7 @@ def contamination(
         )
     )
     shorts = sorted(r[0] for r in known.where(F.col("size") < window).select("size").distinct().collect())
-    bits = spark.sparkContext.broadcast(_filter_bits(known))
+    bits = spark.sparkContext.broadcast(key_bits(known, F.col("gram")))
     scanned = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
         .mapInArrow(

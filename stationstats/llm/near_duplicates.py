@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import connected_components, stored
+from stationstats.llm.key_filter import may_match
 from stationstats.llm.words import SPACED, gram_hashes, hashed_words, mix, smaller_batches
 
 
@@ -278,8 +279,8 @@ def _sets(texts: pa.Array, like: Similarity) -> list[np.ndarray]:
 
 def _with_texts(ids: DataFrame, column: str, text: str, texts: DataFrame, text_keys: DataFrame) -> DataFrame:
     """``ids`` with the text of the set that ``column`` names."""
-    wanted = text_keys.join(ids.select(F.col(column).alias("id")).distinct(), "id")
-    found = texts.join(wanted, "text_key").dropDuplicates(["id"]).select(F.col("id").alias(column), F.col("text").alias(text))
+    wanted = stored(text_keys.join(ids.select(F.col(column).alias("id")).distinct(), "id"))
+    found = texts.where(may_match(wanted, "text_key")).join(wanted, "text_key").dropDuplicates(["id"]).select(F.col("id").alias(column), F.col("text").alias(text))
     return ids.join(found, column)
 
 
