@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationstats.llm.components import stored
 from stationstats.llm.contamination import contamination
+from stationstats.llm.key_filter import without
 from stationstats.llm.language import with_language
 from stationstats.llm.near_duplicates import near_duplicates
 from stationstats.llm.packing import packed
@@ -33,15 +35,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; documents without id are left out."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, and of those that share an id; documents without id stay."""
+    groups = stored(near_duplicates(docs).where("doc_id is not null"))
+    copies = stored(groups.where("not kept").select("doc_id").distinct())
+    shared = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    rest = without(docs, copies, "doc_id")
+    if shared.isEmpty():
+        return rest
+    return without(rest, shared, "doc_id").union(rest.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    found = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
+    return without(docs, stored(found.distinct()), "doc_id")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
