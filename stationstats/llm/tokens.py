@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from stationstats.llm.words import SPACED, hashed_words, text_buffer
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 
 
 class WordTokenizer:

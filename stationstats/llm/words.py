@@ -68,7 +68,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def smaller_batches(batches, column: int, size: int = 8 << 20):
+def smaller_batches(batches, column: int, size: int = 4 << 20):
     """The same rows in record batches whose texts in ``column`` take about ``size`` bytes, one text at least."""
     for batch in batches:
         if not batch.num_rows:
