@@ -43,9 +43,10 @@ def signed_long(text: Column) -> Column:
 
     ``try_cast`` parses strictly whatever the ANSI setting: ``+007`` is 7,
     while ``12.5``, ``1e3``, ``NaN``, non-ASCII digits and values beyond 64 bits
-    give null. Callers trim the text first.
+    give null. Callers trim the text first; the cast itself would also trim
+    U+007F, which is no part of a number.
     """
-    return text.try_cast("long")
+    return F.when(~text.contains("\x7f"), text.try_cast("long"))
 
 
 def is_signed_long_text(text: Column) -> Column:

@@ -21,9 +21,10 @@ from stationstats.operators.elements import SUMMARY_MEASURES
 
 STATION = ("station_id",)
 STATION_YEAR = ("station_id", "year")
+WIDE = "decimal(38,0)"
 
 
-def summarize(obs: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+def summarize(obs: DataFrame, keys: Sequence[str] = STATION, total_type: str = "bigint") -> DataFrame:
     """Reduce readings to ``tmin_sum, tmin_count, tmax_sum, tmax_count`` per key.
 
     A count of 0 has a sum of 0, so no column is ever null. Rows of other
@@ -33,15 +34,18 @@ def summarize(obs: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     The element test sits inside the aggregate rather than in a row filter in
     front of it, so the parsed columns are computed once per row and the
     keys without readings are dropped after the (much smaller) aggregate.
+
+    Sums are 64-bit as they are stored; ``total_type="decimal(38,0)"`` gives
+    sums that hold any number of 64-bit values.
     """
     element = F.col("element")
-    value = F.col("value")
+    value = F.col("value") if total_type == "bigint" else F.col("value").cast("decimal(20,0)")
     tmin = F.when(element == "TMIN", value)
     tmax = F.when(element == "TMAX", value)
     totals = obs.groupBy(*keys).agg(
-        F.coalesce(F.sum(tmin), F.lit(0)).cast("long").alias("tmin_sum"),
+        F.coalesce(F.sum(tmin), F.lit(0)).cast(total_type).alias("tmin_sum"),
         F.count(tmin).alias("tmin_count"),
-        F.coalesce(F.sum(tmax), F.lit(0)).cast("long").alias("tmax_sum"),
+        F.coalesce(F.sum(tmax), F.lit(0)).cast(total_type).alias("tmax_sum"),
         F.count(tmax).alias("tmax_count"),
     )
     return totals.where((F.col("tmin_count") + F.col("tmax_count")) > 0)
@@ -89,7 +93,7 @@ def station_means(obs: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     Each reading weighs one; a station with no reading of an element gets a
     null mean for it. The result does not depend on row order or partitioning.
     """
-    return finalize_means(summarize(obs, keys), keys)
+    return finalize_means(summarize(obs, keys, WIDE), keys)
 
 
 def station_year_means(obs: DataFrame, truncate: bool = True, keys: Sequence[str] = STATION_YEAR) -> DataFrame:
@@ -97,4 +101,4 @@ def station_year_means(obs: DataFrame, truncate: bool = True, keys: Sequence[str
 
     Years without readings are absent, not filled in.
     """
-    return finalize_means(summarize(obs, keys), keys, truncate=truncate)
+    return finalize_means(summarize(obs, keys, WIDE), keys, truncate=truncate)

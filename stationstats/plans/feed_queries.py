@@ -13,6 +13,7 @@ SQL over views named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationstats.operators import (
     STATION,
@@ -183,3 +184,9 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WRITE_REPORT_SQL = f"""WITH {_MEANS_CTE}
 SELECT {sql.means_line()} AS line FROM means"""
+
+
+def cluster_ranges(spark: SparkSession, tables_dir: str, partitions: int = 16) -> DataFrame:
+    """Readings in station and year order over partitions of even size, with the partition's number as ``part``."""
+    readings = feed_readings(spark, tables_dir).select("obs_id", "station_id", "year", "element", "value")
+    return cluster_sorted_layout(readings, partitions=partitions, whole_keys=False).withColumn("part", F.spark_partition_id())

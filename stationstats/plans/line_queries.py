@@ -281,3 +281,12 @@ UNION_OBSERVATIONS_SQL = f"""WITH {_TEMPERATURE_LINES_CTE}, {sql.FEED_READINGS_C
 SELECT station_id, year, element, value FROM temps
 UNION ALL
 SELECT station_id, year, element, value FROM readings"""
+
+
+def station_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of each station's truncated yearly means over the years; null under two years."""
+    yearly = station_year_means_from_lines(spark, tables_dir)
+    return yearly.groupBy("station_id").agg(
+        F.regr_slope("mean_tmin", F.col("year").cast("double")).alias("tmin_trend"),
+        F.regr_slope("mean_tmax", F.col("year").cast("double")).alias("tmax_trend"),
+    )

@@ -7,7 +7,10 @@ and then adds sums and counts, which is exact whatever the grouping of runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationstats.operators import (
     STATION,
@@ -22,8 +25,10 @@ from stationstats.operators import (
 from stationstats.plans import sql
 from stationstats.plans.feed_queries import feed_readings
 from stationstats.plans.jobs import station_year_summaries, summary_upsert_job
+from stationstats.operators.elements import SUMMARY_MEASURES
 from stationstats.plans.line_queries import obs_lines
-from stationstats.sources.storage import run_folder
+from stationstats.sources.lines import lines_of_years
+from stationstats.sources.storage import replace_table, run_folder
 from stationstats.sources.summaries import distinct_summaries, read_station_summaries
 
 
@@ -177,3 +182,58 @@ both_sides AS (
     UNION ALL SELECT station_id, tmin_sum, tmin_count, tmax_sum, tmax_count FROM fresh),
 rolled AS (SELECT station_id, {sql.summed_columns()} FROM both_sides GROUP BY station_id)
 SELECT station_id, {sql.exact_means()} FROM rolled"""
+
+
+def summary_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station and year whose stored totals differ from those of the yearly files.
+
+    The totals of both sides are added up under one key, each in columns of its
+    own, so one exchange brings them together and a missing side is zero.
+    """
+    files = station_year_summaries(obs_lines(spark, tables_dir).select("path", "line"), "drop")
+    sides = {"stored": stored_summaries(spark, tables_dir), "file": files}
+    rows = [
+        rows.select(
+            *STATION_YEAR,
+            *[(F.col(m) if side == own else F.lit(0).cast("long")).alias(f"{side}_{m}") for side in sides for m in SUMMARY_MEASURES],
+        )
+        for own, rows in sides.items()
+    ]
+    names = [f"{side}_{m}" for side in sides for m in SUMMARY_MEASURES]
+    totals = rows[0].union(rows[1]).groupBy(*STATION_YEAR).agg(*[F.sum(n).alias(n) for n in names])
+    same = [F.col(f"stored_{m}") == F.col(f"file_{m}") for m in SUMMARY_MEASURES]
+    return totals.where(~(same[0] & same[1] & same[2] & same[3]))
+
+
+SUMMARY_AUDIT_SQL = f"""WITH {_STATION_YEARS_CTE}, {sql.PARSED_LINES_CTE},
+files AS (
+    SELECT station_id, year, {sql.summary_columns()} FROM parsed
+    WHERE NOT malformed AND element IN ('TMIN', 'TMAX') GROUP BY station_id, year)
+SELECT coalesce(m.station_id, f.station_id) AS station_id, coalesce(m.year, f.year) AS year,
+       {", ".join(f"coalesce({a}.{m}, 0) AS {side}_{m}" for a, side in (("m", "stored"), ("f", "file")) for m in SUMMARY_MEASURES)}
+FROM merged m FULL JOIN files f ON m.station_id = f.station_id AND m.year = f.year
+WHERE {" OR ".join(f"coalesce(m.{m}, 0) <> coalesce(f.{m}, 0)" for m in SUMMARY_MEASURES)}"""
+
+REPUBLISHED_YEARS = (2021, 2024)
+
+
+def summary_replace_years(spark: SparkSession, tables_dir: str, years: Iterable[int] = REPUBLISHED_YEARS) -> DataFrame:
+    """Replace the stored summaries of republished years by those of their files, and keep the other years.
+
+    The result is stored as a new table, which is read back; a year without a
+    file fails before anything is written.
+    """
+    years = list(years)
+    lines = lines_of_years(obs_lines(spark, tables_dir), years, include_late=True)
+    fresh = station_year_summaries(lines.select("path", "line"), "drop")
+    kept = stored_summaries(spark, tables_dir).where(~F.col("year").isin(years))
+    table = run_folder(spark, "station-year-summaries")
+    replace_table(merge(kept, fresh, keys=STATION_YEAR), table)
+    return spark.read.parquet(table)
+
+
+SUMMARY_REPLACE_YEARS_SQL = f"""WITH {_STATION_YEARS_CTE}, {sql.PARSED_LINES_CTE}
+SELECT * FROM merged WHERE year NOT IN {REPUBLISHED_YEARS}
+UNION ALL
+SELECT station_id, year, {sql.summary_columns()} FROM parsed
+WHERE NOT malformed AND element IN ('TMIN', 'TMAX') AND year IN {REPUBLISHED_YEARS} GROUP BY station_id, year"""

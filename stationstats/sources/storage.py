@@ -38,6 +38,11 @@ def list_folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """True when the write of an output folder has been committed."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     fs, source_path = _hadoop_path(spark, source)
     _, target_path = _hadoop_path(spark, target)

@@ -36,7 +36,7 @@ from stationstats.operators import (
 )
 from stationstats.plans.jobs import observations_to_aggregate
 from stationstats.sources.feed import readings_from_feed
-from stationstats.sources.storage import list_folder_names
+from stationstats.sources.storage import is_finished, list_folder_names
 from stationstats.streaming.sources import stream_daily_obs, stream_lines
 from stationstats.streaming.upsert import UpsertLog
 
@@ -219,15 +219,17 @@ def series_report_stream(
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:
     """``station_id, line`` rows of the newest report a streaming job has written.
 
-    The newest ``batch=<id>`` folder is found by name and only that folder is
-    read, however many reports the stream has written before it.
+    The newest finished ``batch=<id>`` folder is found by name and only that folder
+    is read, so a report that is being written is passed over, however many reports the stream has written before it.
     """
     batches = []
     for name in list_folder_names(spark, reports):
         prefix, _, number = name.partition("=")
         if prefix == REPORT_BATCH and number.isdigit():
             batches.append(int(number))
-    if not batches:
+    folders = (f"{reports}/{REPORT_BATCH}={batch}" for batch in sorted(batches, reverse=True))
+    finished = next((folder for folder in folders if is_finished(spark, folder)), None)
+    if finished is None:
         return spark.createDataFrame([], "station_id string, line string")
-    newest = spark.read.text(f"{reports}/{REPORT_BATCH}={max(batches)}")
+    newest = spark.read.text(finished)
     return newest.select(F.substring_index("value", ",", 1).alias("station_id"), F.col("value").alias("line"))

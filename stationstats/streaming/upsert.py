@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstats.sources.storage import list_folder_names, path_exists
+from stationstats.sources.storage import is_finished, list_folder_names, path_exists
 
 BATCH_COLUMN = "batch"
 
@@ -59,14 +59,17 @@ class UpsertLog:
 
     def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         snapshots = [i for i in self._batch_ids(spark, self.snapshots) if upto is None or i < upto]
-        snapshot_id = snapshots[-1] if snapshots else None
+        finished = (i for i in reversed(snapshots) if is_finished(spark, f"{self.snapshots}/{BATCH_COLUMN}={i}"))
+        snapshot_id = next(finished, None)
         # Only the change folders after the snapshot are read (their names are
         # listed, not their files), so a read does not grow with the batches
         # behind the snapshot.
         wanted = [
             i
             for i in self._batch_ids(spark, self.changes)
-            if (snapshot_id is None or i > snapshot_id) and (upto is None or i <= upto)
+            if (snapshot_id is None or i > snapshot_id)
+            and (upto is None or i <= upto)
+            and is_finished(spark, f"{self.changes}/{BATCH_COLUMN}={i}")
         ]
         parts = []
         if snapshot_id is not None:
