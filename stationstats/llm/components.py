@@ -9,8 +9,15 @@ from stationstats.sources.storage import work_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder."""
-    work_dir(df.sparkSession)
+    """``df`` computed once and read back from the shared checkpoint folder.
+
+    Spark keeps the shuffle and checkpoint files of tables that are no longer
+    used until the driver collects its garbage, which a small heap can put off
+    for the whole job. So each call first asks for a collection.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    spark.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 
@@ -37,7 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(small.union(least.select("a", "low")).distinct())
+        edges = small.union(least.select("a", "low")).distinct()
+        del both, least, large, small  # their shuffle files can go once the new links are stored
+        edges = stored(edges)
         # A sum over hashes of the links tells whether the turn changed any of them.
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == mark:
