@@ -257,7 +257,7 @@ def _links_across(crowds: DataFrame, groups: DataFrame, texts: DataFrame, text_k
     members = stored(members.join(mixed.select("region"), "region"))
     if members.isEmpty():
         return members.select(F.col("id").alias("a"), F.col("id").alias("b"))
-    members = _with_texts(members, "id", "text", texts, text_keys)
+    members = members.join(_texts_of(members.select("id"), texts, text_keys), "id")
     size = members.groupBy("region").agg(F.sum(F.octet_length("text")).alias("size"))
     size = size.select("region", F.ceil(F.col("size") / like.block_bytes).cast("int").alias("blocks"))
     dealt = members.join(size, "region").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -277,11 +277,10 @@ def _sets(texts: pa.Array, like: Similarity) -> list[np.ndarray]:
     return [shingle_set(words[i:j], like.shingle) for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
-def _with_texts(ids: DataFrame, column: str, text: str, texts: DataFrame, text_keys: DataFrame) -> DataFrame:
-    """``ids`` with the text of the set that ``column`` names."""
-    wanted = stored(text_keys.join(ids.select(F.col(column).alias("id")).distinct(), "id"))
-    found = texts.where(may_match(wanted, "text_key")).join(wanted, "text_key").dropDuplicates(["id"]).select(F.col("id").alias(column), F.col("text").alias(text))
-    return ids.join(found, column)
+def _texts_of(ids: DataFrame, texts: DataFrame, text_keys: DataFrame) -> DataFrame:
+    """``id, text`` for each of the sets in ``ids``."""
+    wanted = stored(text_keys.join(ids.distinct(), "id"))
+    return texts.where(may_match(wanted, "text_key")).join(wanted, "text_key").dropDuplicates(["id"]).select("id", "text")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: Similarity) -> DataFrame:
@@ -297,7 +296,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, text_keys: DataFrame, like: S
                 linked.append(100 * common >= like.percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    full = _with_texts(_with_texts(pairs, "a", "x", texts, text_keys), "b", "y", texts, text_keys)
+    pairs = stored(pairs)
+    found = _texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), texts, text_keys)
+    full = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
     return full.select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
