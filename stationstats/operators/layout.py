@@ -37,11 +37,14 @@ def cluster_sorted(
     return exchanged.sortWithinPartitions(*by, *order)
 
 
-def order_report(df: DataFrame, key: str = "station_id", partitions: int = 1) -> DataFrame:
+def order_report(df: DataFrame, key: str = "station_id", partitions: int | None = 1) -> DataFrame:
     """Range-partition by ``key`` and sort each partition.
 
     Each partition holds a contiguous key range, sorted, and ranges ascend with
     the partition number; with one partition the whole report is in order.
+    With ``partitions=None`` the shuffle partition setting applies and adaptive
+    execution merges small neighbouring ranges.
     Keys compare as bytes. Use it on aggregated reports, one row per station.
     """
-    return df.repartitionByRange(partitions, key).sortWithinPartitions(key)
+    ranges = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
+    return ranges.sortWithinPartitions(key)

@@ -33,6 +33,7 @@ from stationstats.operators import (
     parse_observations,
     parsed_for_aggregation,
     select_elements,
+    spread_elements,
     station_means,
     station_series,
     station_year_means,
@@ -40,7 +41,7 @@ from stationstats.operators import (
     with_file_year,
 )
 from stationstats.sources.lines import read_line_files, read_year_files
-from stationstats.sources.storage import applied_markers, replace_table
+from stationstats.sources.storage import applied_markers, current_version, replace_table
 from stationstats.sources.summaries import distinct_summaries
 from stationstats.sources.text_report import write_report
 
@@ -75,27 +76,31 @@ def series_report_lines(lines: DataFrame, on_malformed: str = "fail", last_missi
     return format_series(station_series(yearly), last_missing=last_missing)
 
 
-def publish_report(report: DataFrame, output: str, partitions: int = 1) -> None:
-    """Write report rows ordered by station to a new folder, all or nothing."""
+def publish_report(report: DataFrame, output: str, partitions: int | None = None) -> None:
+    """Write report rows ordered by station to a new folder, all or nothing.
+
+    The part files, read in name order, are the sorted report. Their number
+    follows the size of the report unless ``partitions`` sets it.
+    """
     write_report(order_report(report, partitions=partitions), output)
 
 
 def means_report_from_lines(
-    lines: DataFrame, output: str, on_malformed: str = "fail", partitions: int = 1
+    lines: DataFrame, output: str, on_malformed: str = "fail", partitions: int | None = None
 ) -> None:
     """Station means job over a DataFrame of lines."""
     publish_report(means_report_lines(lines, on_malformed), output, partitions)
 
 
 def series_report_from_lines(
-    lines: DataFrame, output: str, on_malformed: str = "fail", partitions: int = 1, last_missing: str = "0.0"
+    lines: DataFrame, output: str, on_malformed: str = "fail", partitions: int | None = None, last_missing: str = "0.0"
 ) -> None:
     """Station series job over a DataFrame of lines."""
     publish_report(series_report_lines(lines, on_malformed, last_missing), output, partitions)
 
 
 def means_report(
-    spark: SparkSession, inputs: Sequence[str], output: str, on_malformed: str = "fail", partitions: int = 1
+    spark: SparkSession, inputs: Sequence[str], output: str, on_malformed: str = "fail", partitions: int | None = None
 ) -> None:
     """Station means job: observation files to a sorted report folder.
 
@@ -111,7 +116,7 @@ def series_report(
     inputs: Sequence[str],
     output: str,
     on_malformed: str = "fail",
-    partitions: int = 1,
+    partitions: int | None = None,
     last_missing: str = "0.0",
 ) -> None:
     """Station series job: yearly observation files to a sorted report folder."""
@@ -119,14 +124,14 @@ def series_report(
 
 
 def means_report_years(
-    spark: SparkSession, root: str, years: Iterable[int], output: str, on_malformed: str = "fail", partitions: int = 1
+    spark: SparkSession, root: str, years: Iterable[int], output: str, on_malformed: str = "fail", partitions: int | None = None
 ) -> None:
     """Station means job over the named years' files under ``root``; a missing year fails."""
     means_report_from_lines(read_year_files(spark, root, years), output, on_malformed, partitions)
 
 
 def series_report_years(
-    spark: SparkSession, root: str, years: Iterable[int], output: str, on_malformed: str = "fail", partitions: int = 1
+    spark: SparkSession, root: str, years: Iterable[int], output: str, on_malformed: str = "fail", partitions: int | None = None
 ) -> None:
     """Station series job over the named years' files under ``root``; a missing year fails."""
     series_report_from_lines(read_year_files(spark, root, years), output, on_malformed, partitions)
@@ -166,7 +171,7 @@ def quarantine_malformed(lines: DataFrame, table: str) -> str | None:
 
 def upsert_summaries(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """Stored station-year summaries plus a new batch of readings, merged by addition."""
-    return merge_summaries(distinct_summaries(stored), summarize(readings, STATION_YEAR), keys=STATION_YEAR)
+    return merge_summaries(distinct_summaries(stored), spread_elements(readings), keys=STATION_YEAR)
 
 
 def summary_upsert_job(
@@ -180,9 +185,15 @@ def summary_upsert_job(
 
     With a ``batch_id``, the table also records the batches it holds (as
     markers that are replaced together with the data): running the same batch
-    again after it was applied changes nothing and returns ``None``.
+    again after it was applied changes nothing and returns ``None``. A table
+    that exists already needs one, since a rerun could not tell otherwise
+    whether its readings are in it. Read ``stored`` with
+    :func:`~stationstats.sources.storage.read_table`, which also finds the table
+    after a stop in the middle of its replacement.
     """
     spark = stored.sparkSession
+    if batch_id is None and current_version(spark, table) is not None:
+        raise ValueError(f"adding to the existing table {table} needs a batch_id")
     applied = applied_markers(spark, table) if batch_id is not None else []
     if batch_id is not None and batch_id in applied:
         return None
@@ -197,7 +208,7 @@ def _parse_args(argv: Sequence[str]) -> argparse.Namespace:
     )
     parser.add_argument("job", choices=("means", "series"))
     parser.add_argument("--lenient", action="store_true", help="skip malformed lines instead of failing")
-    parser.add_argument("--partitions", type=int, default=1, help="number of sorted output files")
+    parser.add_argument("--partitions", type=int, help="number of sorted output files (default: by the size of the report)")
     parser.add_argument(
         "--years",
         help="FIRST:LAST; read only YEAR.csv or YEAR.csv.gz for these years under the input folder, "

@@ -19,12 +19,12 @@ from stationstats.operators import (
     format_means,
     format_series,
     merge_summaries as merge,
+    spread_elements,
     station_series,
-    summarize,
 )
 from stationstats.plans import sql
 from stationstats.plans.feed_queries import feed_readings
-from stationstats.plans.jobs import station_year_summaries, summary_upsert_job
+from stationstats.plans.jobs import station_year_summaries, summary_upsert_job, temperature_readings
 from stationstats.operators.elements import SUMMARY_MEASURES
 from stationstats.plans.line_queries import obs_lines
 from stationstats.sources.lines import lines_of_years
@@ -121,11 +121,11 @@ SERIES_REPORT_FROM_SUMMARIES_SQL = f"""WITH {_YEARLY_CTE}
 def means_from_summaries_and_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station means over stored summaries plus new feed readings.
 
-    Both sides are reduced to per-station summaries before they meet, so the
-    union that is shuffled holds one partial row per station and task.
+    Each reading becomes a one-reading summary, so one aggregation adds up both
+    sides and its shuffle holds one partial row per station and task.
     """
     stored = stored_summaries(spark, tables_dir)
-    fresh = summarize(feed_readings(spark, tables_dir), STATION)
+    fresh = spread_elements(feed_readings(spark, tables_dir))
     return finalize(merge(stored, fresh, keys=STATION), STATION)
 
 
@@ -164,12 +164,11 @@ SELECT station_id, year, {sql.summed_columns()} FROM both_sides GROUP BY station
 def summary_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station means over the stored summaries plus a new run's summaries of the raw lines.
 
-    The new run reduces the lines (malformed ones skipped) to station-year
-    summaries, exactly what a summary table job stores; they are merged with
-    the stored summaries and rolled up per station, which gives the same means
-    as one pass over every underlying reading.
+    The readings of the lines (malformed ones skipped) are added to the stored
+    summaries as summaries of one reading each, which gives the same means as
+    one pass over every underlying reading.
     """
-    fresh = station_year_summaries(obs_lines(spark, tables_dir).select("path", "line"), "drop")
+    fresh = spread_elements(temperature_readings(obs_lines(spark, tables_dir).select("path", "line"), "drop"))
     merged = merge(stored_summaries(spark, tables_dir), fresh, keys=STATION)
     return finalize(merged, STATION)
 

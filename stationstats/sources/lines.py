@@ -9,8 +9,9 @@ themselves and takes ``path`` from the file metadata.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstats.functions.paths import base_name, file_year
@@ -77,31 +78,32 @@ def lines_of_years(
     counts every file whose name starts with the year (``YEAR-late.csv`` too);
     ``require_all=False`` accepts years without files.
 
-    A first pass reads only the path column and brings the names of the
-    matching files (one row per file) to the driver; the lines are then
-    selected with ``path IN (...)``, a filter the Parquet reader applies to
-    row-group statistics and dictionaries, so row groups of other files can be
-    skipped rather than read and parsed.
+    Files are chosen by the end of their path (or, with late files, by the year
+    after its last slash), a filter the Parquet reader applies to row groups.
+    The check for missing years reads only the path column and brings one row
+    per year to the driver.
     """
     wanted = sorted({int(year) for year in years})
     if not wanted:
         raise ValueError("no years requested")
+    path = F.col(path_col)
     if include_late:
-        chosen = file_year(path_col).isin(wanted)
+        chosen = _any(path.contains(f"/{year:04d}") | path.startswith(f"{year:04d}") for year in wanted)
+        chosen &= file_year(path_col).isin(wanted)
     else:
-        chosen = base_name(path_col).isin([f"{year:04d}{suffix}" for year in wanted for suffix in (".csv", ".csv.gz")])
-    paths = sorted(row[0] for row in lines.select(path_col).where(chosen).distinct().collect())
-    present = {int(base_name_of(path)[:4]) for path in paths}
-    missing = [y for y in wanted if y not in present]
-    if missing and require_all:
-        raise FileNotFoundError(f"[PATH_NOT_FOUND] no yearly file for year(s) {missing}")
-    selected = lines.where(F.col(path_col).isin(paths))
-    return selected.withColumn("year", F.substring(base_name(path_col), 1, 4).cast("int"))
-
-
-def base_name_of(path: str) -> str:
-    """Last segment of a ``/``-separated path, in Python."""
-    return path.rsplit("/", 1)[-1]
+        names = [f"{year:04d}{suffix}" for year in wanted for suffix in (".csv", ".csv.gz")]
+        chosen = _any(path.endswith(f"/{name}") | (path == name) for name in names)
+    selected = lines.where(chosen).withColumn("year", F.substring(base_name(path_col), 1, 4).cast("int"))
+    if require_all:
+        present = {row[0] for row in selected.select("year").distinct().collect()}
+        missing = [year for year in wanted if year not in present]
+        if missing:
+            raise FileNotFoundError(f"[PATH_NOT_FOUND] no yearly file for year(s) {missing}")
+    return selected
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(lambda left, right: left | right, conditions)
 
 
 def read_observations(

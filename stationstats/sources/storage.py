@@ -126,9 +126,31 @@ def publish(spark: SparkSession, output: str, write, mode: str = "errorifexists"
 MARKERS = "_applied"
 
 
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The folder that holds the table at ``table``, or ``None`` when there is none.
+
+    That is ``table`` itself, except after a run that stopped between moving
+    the old version aside and the new one in: then it is the newest version
+    that was set aside.
+    """
+    table = table.rstrip("/")
+    if path_exists(spark, table):
+        return table
+    parent, slash, name = table.rpartition("/")
+    folder = parent + slash or "."
+    aside = [x for x in list_folder_names(spark, folder) if x.startswith(f"{name}.replaced-")]
+    return parent + slash + max(aside) if aside else None
+
+
+def read_table(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of a table that :func:`replace_table` keeps."""
+    return spark.read.format(fmt).load(current_version(spark, table) or table)
+
+
 def applied_markers(spark: SparkSession, table: str) -> list[str]:
-    """Names of the batches recorded as applied in the table folder at ``table``."""
-    return list_folder_names(spark, f"{table.rstrip('/')}/{MARKERS}")
+    """Names of the batches recorded as applied in the current version of the table at ``table``."""
+    version = current_version(spark, table)
+    return list_folder_names(spark, f"{version}/{MARKERS}") if version else []
 
 
 def _write_markers(spark: SparkSession, folder: str, names: list[str]) -> None:

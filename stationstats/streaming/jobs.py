@@ -156,7 +156,7 @@ def summary_table_stream(
 
 def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def on_batch(totals: DataFrame, batch_id: int) -> None:
-        report = order_report(render(totals))
+        report = order_report(render(totals), partitions=None)
         report.select("line").write.mode("overwrite").text(f"{reports}/{REPORT_BATCH}={int(batch_id)}")
 
     return on_batch

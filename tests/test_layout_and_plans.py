@@ -125,9 +125,24 @@ def test_year_selection_reaches_the_scan_as_a_file_filter(spark, test_data_dir):
 
     lines = line_queries.obs_lines(spark, str(test_data_dir / "sf0.001"))
     plan = _plan(lines_of_years(lines, range(2017, 2021)))
-    assert "PushedFilters: [In(path, [" in plan
+    assert "StringEndsWith(path,/2017.csv)" in plan.split("PushedFilters:")[1].splitlines()[0]
     late = _plan(lines_of_years(lines, [2018], include_late=True, require_all=False))
-    assert "PushedFilters: [In(path, [" in late
+    assert "StringContains(path,/2018)" in late.split("PushedFilters:")[1].splitlines()[0]
+
+
+def test_reports_are_sorted_over_several_files_by_default(spark, fresh_dir):
+    from stationstats.plans.jobs import publish_report
+
+    report = spark.range(400).selectExpr("printf('S%04d', (id * 7) % 400) AS station_id", "printf('S%04d', (id * 7) % 400) AS line")
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish_report(report, str(fresh_dir / "report"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    parts = sorted((fresh_dir / "report").glob("part-*"))
+    assert len(parts) > 1
+    assert [line for part in parts for line in part.read_text().splitlines()] == [f"S{i:04d}" for i in range(400)]
 
 
 def test_partitioned_means_report_files_hold_ascending_ranges(spark, test_data_dir, fresh_dir):

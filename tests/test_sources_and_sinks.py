@@ -146,6 +146,50 @@ def test_summary_upsert_in_place_is_idempotent_per_batch(spark, fresh_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == expected
 
 
+def test_summary_upsert_needs_a_batch_id_and_survives_a_stop_between_two_versions(spark, fresh_dir):
+    from stationstats.plans.jobs import summary_upsert_job
+    from stationstats.sources.storage import read_table
+    from stationstats.sources.summaries import SUMMARIES_SCHEMA
+
+    table = fresh_dir / "summaries"
+    stored = spark.createDataFrame([(1, 1, "A", 2020, -10, 1, 20, 1, None)], SUMMARIES_SCHEMA)
+    readings = spark.createDataFrame(
+        [(10, "A", 2020, "TMIN", -30)], "obs_id bigint, station_id string, year int, element string, value bigint"
+    )
+    summary_upsert_job(stored, readings, str(table), batch_id="first")
+    with pytest.raises(ValueError, match="batch_id"):
+        summary_upsert_job(stored, readings, str(table))
+    table.rename(f"{table}.replaced-20240101T000000000000Z")  # as a stop after the first of the two moves leaves it
+    expected = [("A", 2020, -40, 2, 20, 1)]
+    assert [tuple(r) for r in read_table(spark, str(table)).collect()] == expected
+    assert summary_upsert_job(stored, readings, str(table), batch_id="first") is None
+    with pytest.raises(ValueError, match="batch_id"):
+        summary_upsert_job(stored, readings, str(table))
+
+
+def test_stored_summaries_and_new_readings_give_written_out_means(spark, fresh_dir):
+    from stationstats.plans import summary_queries as queries
+    from stationstats.sources.summaries import SUMMARIES_SCHEMA
+
+    rows = [
+        (1, 1, "A", 2020, -10, 1, 25, 2, None), (1, 1, "A", 2020, -10, 1, 25, 2, None),
+        (2, 2, "A", 2021, 0, 0, -7, 2, None), (3, 2, "B", 2021, 5, 2, 0, 0, None),
+    ]
+    spark.createDataFrame(rows, SUMMARIES_SCHEMA).write.parquet(str(fresh_dir / "station_summaries.parquet"))
+    spark.createDataFrame(
+        [(1, "d/2021.csv", 1, "A,20210101,TMIN,30", None), (2, "d/2021.csv", 2, "A,20210101", None), (3, "d/2021.csv", 3, "C,20210101,TMAX,8", None)],
+        "line_id bigint, path string, line_no bigint, line string, landed_at timestamp",
+    ).write.parquet(str(fresh_dir / "obs_lines.parquet"))
+
+    def rows_of(query):
+        return sorted(tuple(r) for r in query(spark, str(fresh_dir)).collect())
+
+    assert rows_of(queries.summary_table_merge) == [("A", 10.0, 4.5), ("B", 2.5, None), ("C", None, 8.0)]
+    assert rows_of(queries.means_report_from_summaries) == [("A", "A,-10.0,4.5"), ("B", "B,2.5,NaN")]
+    series = [(r.station_id, [tuple(x) for x in r[1]]) for r in queries.series_from_summaries(spark, str(fresh_dir)).collect()]
+    assert sorted(series) == [("A", [(2020, -10.0, 12.0), (2021, None, -3.0)]), ("B", [(2021, 2.0, None)])]
+
+
 def test_command_line_needs_input_and_output(spark, fresh_dir):
     from stationstats.plans.jobs import main
 
