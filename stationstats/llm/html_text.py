@@ -3,8 +3,9 @@
 Every element gets a density: its characters per tag, lowered by the share of
 them that is link text. Elements whose name, class or id marks them as page
 furniture are left out first. The container whose children's densities have the
-largest sum holds the text; the least density between it and the body is the
-threshold from which other containers belong to the text as well.
+largest sum holds the text. An article or main element around it belongs to the
+text as a whole, whatever the density of its parts. The least density between the
+container and the body is the threshold from which others belong to the text as well.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ _INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 _CONTAINERS = set("body html article main section div td th table tbody tr ul ol dl blockquote center fieldset details".split())
+_ARTICLES = ("article", "main")
 _FURNITURE = set(
     "head nav footer aside form button select option input dialog menu svg canvas object audio video map".split()
 ) | _RAW
@@ -48,10 +50,11 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class _Element:
-    __slots__ = ("name", "parent", "dropped", "chars", "tags", "link_chars", "link_tags", "children", "order")
+    __slots__ = ("name", "parent", "dropped", "in_article", "chars", "tags", "link_chars", "link_tags", "children", "order")
 
     def __init__(self, name: str, parent: _Element | None, dropped: bool, order: int) -> None:
         self.name, self.parent, self.dropped, self.order = name, parent, dropped, order
+        self.in_article = parent is not None and (parent.in_article or parent.name in _ARTICLES)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.children: list[_Element] = []
 
@@ -131,10 +134,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
             closes = _CLOSES.get(name, ())
             while node.name in closes and node.parent:
                 node = node.parent
-        inside = node
-        while inside.parent and inside.name not in ("article", "main"):
-            inside = inside.parent
-        dropped = node.dropped or _is_furniture(name, found[3], inside.parent is not None)
+        dropped = node.dropped or _is_furniture(name, found[3], node.in_article or node.name in _ARTICLES)
         element = _Element(name, node, dropped, len(elements))
         if name == "a":
             element.link_tags = 1
@@ -174,7 +174,11 @@ def main_text(html: str | None) -> str:
     while path.parent:
         path = path.parent
         threshold = min(threshold, density[path.order])
-    inside = {best.order}
+    top = best
+    while top.parent:
+        if top.name in _ARTICLES:
+            best = top
+        top = top.parent
     top = best
     while top.parent:  # as far up as there is other text that is dense enough
         above = top.parent
@@ -186,7 +190,7 @@ def main_text(html: str | None) -> str:
     for element in elements[best.order + 1 :]:
         if element.parent.order in inside and not element.dropped:
             links = element.name in _CONTAINERS and 2 * element.link_chars > element.chars and density[element.order] < threshold
-            if not links:
+            if not links or element.in_article:
                 inside.add(element.order)
     for holder, text in blocks:
         if holder.order in inside:

@@ -33,6 +33,16 @@ def test_main_text_without_furniture(spark):
     assert [r.text for r in main_texts(rows).orderBy("id").collect()] == ["", "", "<", "plain", "", "deep", ""]
 
 
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_main_text_keeps_the_whole_article(name):
+    head, lead, body = "Headline " * 6, "Lead text " * 25, "Body text. " * 27
+    links = "<ul><li><a href=x>A source</a><li><a href=y>Another source</a></ul>"
+    text = f"<h1>{head}</h1><section><h2>Short</h2><p>{lead}<p>{lead}</section><div>{f'<p>{body}</p>' * 10}</div>{links}"
+    page = f"<body><nav>Menu</nav><div><{name}>{text}<aside>Aside</aside></{name}></div><div>Outside</div><footer>End</footer></body>"
+    parts = [head, "Short", lead, lead, *[body] * 10, "A source", "Another source"]
+    assert main_text(page) == "\n\n".join(x.strip() for x in parts)
+
+
 @pytest.mark.parametrize("how", [SignTables(), SignTables(bucket=8, block=10)])
 def test_near_vectors_equal_brute_force(spark, how):
     rng = random.Random(3)
