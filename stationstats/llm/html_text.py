@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every element gets a density: its characters per tag, lowered by the share of
-them that is link text. Elements whose name, class or id marks them as page
-furniture are left out first. The container whose children's densities have the
+them that is link text. Page furniture is left out first: elements with such a tag,
+and those whose class, id or role hints at it, unless they hold most of the page's
+text. The hint also lowers the density of those that stay. The container whose children's densities have the
 largest sum holds the text. An article or main element around it belongs to the
 text as a whole, whatever the density of its parts. The least density between the
 container and the body is the threshold from which others belong to the text as well.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -36,27 +38,37 @@ _INLINE = set(
 )
 _CONTAINERS = set("body html article main section div td th table tbody tr ul ol dl blockquote center fieldset details".split())
 _ARTICLES = ("article", "main")
+_WHOLE = ("body", "html", *_ARTICLES)
 _FURNITURE = set(
     "head nav footer aside form button select option input dialog menu svg canvas object audio video map".split()
 ) | _RAW
+#: Words in a class, id or role that hint at furniture.
 _MARKS = set(
-    "ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
-    "notices popup modal overlay newsletter subscribe subscription signup login sidebar sidenav menu nav navbar navigation "
-    "breadcrumb breadcrumbs footer comment comments respond discussion disqus share sharing social related recommended widget "
+    "ad ads advert advertisement adverts sponsor sponsored promo banner cookie cookies consent gdpr notice "
+    "notices popup modal overlay newsletter subscribe subscription signup login sidebar sidenav menu nav navbar "
+    "breadcrumb breadcrumbs footer comment comments respond disqus share sharing recommended "
     "pagination pager toolbar masthead skip".split()
 )
+#: Words that name blocks of text as well: page builders call every block a widget, and sections are named after their topic.
+_VAGUE_MARKS = set("widget discussion social related navigation advertising promotion".split())
+#: Words of names that tell what stands beside an element, such as "has-sidebar".
+_BESIDE = set("has no not with without".split())
+_FEW_LINES = 250  # characters
+_LOWERED = 0.5  # share of its density that an element with a hint keeps
 #: Which open elements a start tag closes when their end tag was left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class _Element:
-    __slots__ = ("name", "parent", "dropped", "in_article", "chars", "tags", "link_chars", "link_tags", "children", "order")
+    __slots__ = ("name", "parent", "dropped", "in_article", "chars", "tags", "link_chars", "link_tags", "children", "order", "marks", "vague")
 
     def __init__(self, name: str, parent: _Element | None, dropped: bool, order: int) -> None:
         self.name, self.parent, self.dropped, self.order = name, parent, dropped, order
         self.in_article = parent is not None and (parent.in_article or parent.name in _ARTICLES)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.children: list[_Element] = []
+        self.marks: frozenset[str] = frozenset()
+        self.vague = False
 
     def density(self, link_share: float) -> float:
         """Characters per tag, adjusted by how much of the text and how many of the tags are links."""
@@ -71,34 +83,75 @@ class _Element:
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if name in _FURNITURE or name == "header" and not in_article:
         return True
-    if not attributes or name in ("body", "html", "article", "main"):
-        return False
-    marks = {w.lower() for value in _NAMES.findall(attributes) for w in _WORD.findall(value)}
-    return bool(marks & _MARKS or "header" in marks and not in_article or _HIDDEN.search(attributes))
+    return bool(attributes and name not in _WHOLE and _HIDDEN.search(attributes))
+
+
+def _hints(attributes: str, in_article: bool) -> tuple[frozenset[str], bool]:
+    """The classes, ids and roles that hint at furniture, and whether there are vague hints."""
+    marks, vague = set(), False
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in _WORD.findall(name)}
+            if words & _BESIDE:
+                continue
+            if words & _MARKS or "header" in words and not in_article:
+                marks.add(name)
+            vague = vague or bool(words & _VAGUE_MARKS)
+    return frozenset(marks), vague
+
+
+def _drop_hinted(elements: list[_Element]) -> None:
+    """Mark as dropped what hints and content show to be furniture.
+
+    An element goes on a vague hint if over a quarter of its text is links, and on
+    another one always, but never if it, or all elements of that name together,
+    hold most of the page's text outside links. A few lines beside an article are
+    not the page's text, however short the article is.
+    """
+    if not any(e.marks or e.vague for e in elements):
+        return
+    text, links, article = [e.chars for e in elements], [0] * len(elements), [False] * len(elements)
+    for e in reversed(elements[1:]):
+        if e.name == "a":
+            links[e.order] += text[e.order]
+            text[e.order] = 0
+        text[e.parent.order] += text[e.order]
+        links[e.parent.order] += links[e.order]
+        article[e.order] |= e.name in _ARTICLES and text[e.order] > 0
+        article[e.parent.order] |= article[e.order]
+    held: Counter[str] = Counter()
+    around = [frozenset()] * len(elements)  # names already counted further up
+    for e in elements[1:]:
+        above = around[e.parent.order]
+        for name in e.marks - above:
+            held[name] += text[e.order]
+        around[e.order] = above if e.marks <= above else above | e.marks
+    for e in elements[1:]:
+        if e.parent.dropped:
+            e.dropped = True
+        elif e.marks or e.vague:
+            beside = article[0] and not article[e.order] and not e.in_article and text[e.order] < _FEW_LINES
+            if beside or 2 * text[e.order] <= text[0]:
+                e.dropped |= any(beside or 2 * held[name] <= text[0] for name in e.marks)
+                e.dropped |= e.vague and 3 * links[e.order] > text[e.order]
 
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     """The elements in page order, and the text blocks with the element that holds each."""
     root = _Element("html", None, False, 0)
     elements, blocks = [root], []
-    node, pending, owner, at, end = root, [], root, 0, len(html)
+    node, pending, at, end = root, [], 0, len(html)
+    runs: list[list[tuple[_Element, str]]] = []
 
     def close_block() -> None:
         nonlocal pending
         if pending:
-            text = " ".join(unescape("".join(pending)).split())
-            if text:
-                blocks.append((owner, text))
+            runs.append(pending)
             pending = []
 
     def add(text: str) -> None:
-        nonlocal owner
         if text and not node.dropped:
-            if not pending:
-                owner = node
-                while owner.name in _INLINE and owner.parent:
-                    owner = owner.parent
-            pending.append(text)
+            pending.append((node, text))
             size = len(text.strip())
             node.chars += size
             if node.name == "a":
@@ -134,8 +187,10 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
             closes = _CLOSES.get(name, ())
             while node.name in closes and node.parent:
                 node = node.parent
-        dropped = node.dropped or _is_furniture(name, found[3], node.in_article or node.name in _ARTICLES)
-        element = _Element(name, node, dropped, len(elements))
+        in_article = node.in_article or node.name in _ARTICLES
+        element = _Element(name, node, node.dropped or _is_furniture(name, found[3], in_article), len(elements))
+        if found[3] and not element.dropped and name not in _WHOLE:
+            element.marks, element.vague = _hints(found[3], in_article)
         if name == "a":
             element.link_tags = 1
         elements.append(element)
@@ -147,6 +202,15 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
         elif name not in _VOID and not found[3].endswith("/"):
             node = element
     close_block()
+    _drop_hinted(elements)
+    for run in runs:
+        kept = [(holder, text) for holder, text in run if not holder.dropped]
+        text = " ".join(unescape("".join(text for _, text in kept)).split())
+        if text:
+            owner = kept[0][0]
+            while owner.name in _INLINE and owner.parent:
+                owner = owner.parent
+            blocks.append((owner, text))
     return elements, blocks
 
 
@@ -169,7 +233,8 @@ def main_text(html: str | None) -> str:
     holders = [e for e in elements if e.name in _CONTAINERS and not e.dropped and e.chars]
     if not holders:
         return "\n\n".join(text for _, text in blocks)
-    best = max(holders, key=lambda e: sum(density[c.order] for c in e.children if c.name not in _INLINE) or density[e.order] / 2)
+    lowered = [d * _LOWERED if e.marks or e.vague else d for e, d in zip(elements, density)]
+    best = max(holders, key=lambda e: sum(lowered[c.order] for c in e.children if c.name not in _INLINE) or lowered[e.order] / 2)
     threshold, path = density[best.order], best
     while path.parent:
         path = path.parent
@@ -182,7 +247,7 @@ def main_text(html: str | None) -> str:
     top = best
     while top.parent:  # as far up as there is other text that is dense enough
         above = top.parent
-        if any(c is not top and c.chars and not c.dropped and density[c.order] >= threshold for c in above.children):
+        if any(c is not top and c.chars and not c.dropped and lowered[c.order] >= threshold for c in above.children):
             best = above
         top = above
     inside = {best.order}

@@ -43,6 +43,24 @@ def test_main_text_keeps_the_whole_article(name):
     assert main_text(page) == "\n\n".join(x.strip() for x in parts)
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-text-editor", "widget Blog", "content has-sidebar", "content sidebar-right", "promo-text"])
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_main_text_in_elements_named_like_furniture(name, around):
+    parts = ["Body text of the page. " * 9] * 6
+    extra = "<div class='ad'>Buy this</div><div class='sidebar'>Beside</div><div class='widget'><ul><li><a href=x>Other pages</a></ul></div>"
+    together = f"<div class='{name}'>{''.join(f'<p>{x}</p>' for x in parts)}{extra}</div>"
+    apart = "".join(f"<div class='{name}'><p>{x}</p></div>" for x in parts) + extra
+    for text in (together, apart):
+        assert main_text(f"<body><{around}>{text}</{around}><footer>End</footer></body>") == "\n\n".join(x.strip() for x in parts)
+
+
+def test_main_text_keeps_sections_named_after_their_topic():
+    text = "A sentence of the study. " * 10
+    page = f"<article><p>{text}</p><p>{text}</p><section id='discussion'><p>{text}</p></section><div class='comments'><p>Nice</p></div></article>"
+    assert main_text(page) == "\n\n".join([text.strip()] * 3)
+    assert main_text("<div class='ad'>Longer than the article</div><article><p>Short</article>") == "Short"
+
+
 @pytest.mark.parametrize("how", [SignTables(), SignTables(bucket=8, block=10)])
 def test_near_vectors_equal_brute_force(spark, how):
     rng = random.Random(3)
