@@ -46,9 +46,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return without(docs, stored(found.distinct()), "doc_id")
+    """Documents that share no passage with a benchmark item; their text alone decides, with or without an id."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    found = contamination(keyed, table(spark, sf_dir, "benchmark"), id_col="text_key").where("contaminated")
+    return without(keyed, stored(found.select(F.col("doc_id").alias("text_key")).distinct()), "text_key").drop("text_key")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
