@@ -35,14 +35,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and of those that share an id; documents without id stay."""
-    groups = stored(near_duplicates(docs).where("doc_id is not null"))
-    copies = stored(groups.where("not kept").select("doc_id").distinct())
-    shared = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    rest = without(docs, copies, "doc_id")
-    if shared.isEmpty():
-        return rest
-    return without(rest, shared, "doc_id").union(rest.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    """One document of each group of near duplicates: the one with the smallest id, if any has one.
+
+    Rows are told apart by a number, so missing and repeated ids do no harm. The
+    numbered rows are written first, because another reading could number them differently.
+    """
+    folder = run_folder(spark, "numbered-documents")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates(numbered, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(groups.join(numbered.select("row", "doc_id"), "row"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return without(numbered, stored(members.select("row").join(first, "row", "left_anti")), "row").drop("row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
