@@ -1,11 +1,13 @@
 """Token ids of whole texts, each distinct word tokenised once per stretch of text.
 
 A tokenizer of words looks at one white-space separated word at a time, so its
-ids for a text are those of the words in turn.
+ids for a text are those of the words in turn. The strings of added tokens are
+found before that, in exactly their own spelling.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from itertools import chain
 
@@ -20,16 +22,16 @@ CACHED_PIECES = 250_000
 
 
 class WordTokenizer:
-    """Ids by a ``tokenizers`` file whose words don't reach over white space and whose case doesn't matter.
+    """Ids by a ``tokenizers`` file whose words don't reach over white space and whose case matters in added tokens only.
 
-    Strings of special tokens inside a text are ordinary text. Letters up to
-    U+017F are lower-cased and split here by the file's own pattern, then merged
-    by the library's model; words with other or unprintable characters go through the whole tokenizer.
+    Letters up to U+017F are lower-cased and split here by the file's own pattern, then merged
+    by the library's model; words with other or unprintable characters, or with
+    the string of an added token, go through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
         self._whole = Tokenizer.from_file(path)
-        self._whole.encode_special_tokens = True
+        self._added = [x.content for x in self._whole.get_added_tokens_decoder().values()]
         with open(path, encoding="utf-8") as file:
             steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
         self._split = regex.compile(next(x["pattern"]["Regex"] for x in steps if x["type"] == "Split")).findall
@@ -38,7 +40,7 @@ class WordTokenizer:
         self._pieces: dict[str, list[int]] = {}
 
     def _word(self, word: str) -> list[int]:
-        if not word.isprintable() or not word.isascii() and max(word) > "ſ":
+        if not word.isprintable() or not word.isascii() and max(word) > "ſ" or any(x in word for x in self._added):
             return self._whole.encode(word, add_special_tokens=False).ids
         ids: list[int] = []
         for piece in self._split(word.lower()):
@@ -50,13 +52,24 @@ class WordTokenizer:
             ids += known
         return ids
 
+    def _tell_apart(self, raw: bytes, words: np.ndarray, first: np.ndarray, end: np.ndarray) -> None:
+        """Give words with the string of an added token a hash of their exact spelling; the others' hashes ignore case."""
+        for added in (x.encode() for x in self._added):
+            at = raw.find(added)
+            while at >= 0:
+                k = int(np.searchsorted(first, at, "right")) - 1
+                if at + len(added) <= end[k]:
+                    words[k] = int.from_bytes(hashlib.blake2b(raw[first[k] : end[k]], digest_size=8).digest(), "little")
+                at = raw.find(added, at + len(added))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 offsets of each text's ids."""
         words, at, first, end = hashed_words(texts, SPACED)
         if not len(words):
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
-        _, where, codes = np.unique(words, return_index=True, return_inverse=True)
         raw = text_buffer(texts)[0].tobytes()
+        self._tell_apart(raw, words, first, end)
+        _, where, codes = np.unique(words, return_index=True, return_inverse=True)
         spans = zip(first[where].tolist(), end[where].tolist())
         ids = [self._word(raw[a:b].decode("utf-8", "replace")) for a, b in spans]
         size = np.fromiter(map(len, ids), np.int64, len(ids))

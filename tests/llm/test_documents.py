@@ -79,8 +79,9 @@ def test_contamination_equals_brute_force(spark, texts):
 def test_packing_keeps_every_id_once(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    texts = [*texts, "<|endoftext|> It's ÜBER 12,5 ΣΑΣ 你好 \x1c x", "é ǅ"]
+    # Made-up texts with the strings of special tokens, whole, in capitals and cut in two.
+    special = ["a <|ENDOFTEXT|> b<|endoftext|>C <|endoftext|><|ENDOFTEXT|>", "<|ENDOFTEXT|><|endoftext|> <|startoftext|> <|endof", "text|>"]
+    texts = [*texts, *special, "<|endoftext|> It's ÜBER 12,5 ΣΑΣ 你好 \x1c x", "é ǅ"]
     docs = spark.createDataFrame([(i, t, None, "r") for i, t in enumerate(texts)], SCHEMA).coalesce(2)
     rows = packed(docs, path, capacity=256, with_ids=True).collect()
     ids, ends = {}, {}
