@@ -1,7 +1,7 @@
 """Dated URL lists applied to captures as they stood when each page was fetched.
 
 Additions to and removals from lists become validity intervals. A capture is
-looked up by its host, the domains above it and the leading parts of its path;
+looked up by its host and the domains above it, each alone and with the leading parts of its path;
 of the entries found, those count that were valid at its fetch time.
 """
 
@@ -36,15 +36,16 @@ def _address(url: Column) -> Column:
 
 
 def _lookups(address: Column) -> Column:
-    """All patterns that cover an address: its domains of two labels or more, and its path part by part."""
+    """All patterns that cover an address: its domains of two labels or more, each with its path part by part."""
     parts = F.split(address, "/")
     labels = F.split(parts[0], r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
         lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
     )
-    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, F.lit(1), k), "/"))
-    return F.array_distinct(F.concat(domains, paths))
+    path = F.slice(parts, 2, F.size(parts))
+    paths = F.transform(F.sequence(F.lit(0), F.size(path)), lambda k: F.array_join(F.concat(F.array(F.lit("")), F.slice(path, F.lit(1), k)), "/"))
+    return F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda path: F.concat(domain, path))))
 
 
 def listed_captures(captures: DataFrame, events: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:

@@ -111,3 +111,10 @@ def test_lists_apply_as_of_the_fetch(spark):
     found = listed_captures(table, spark.createDataFrame(events, "list string, pattern string, action string, at timestamp"))
     assert {r.id: r.lists for r in found.collect() if r.blocked} == {2: ["spam"], 4: ["spam"], 5: ["adult"]}
     assert found.count() == len(captures)
+
+
+def test_entries_with_a_path_cover_subdomains(spark):
+    urls = ["http://m.example.com/ads/1", "http://a.m.example.com/ads", "http://example.com/ads/", "http://m.example.com/adsx", "http://m.example.com", "http://com/ads"]
+    captures = spark.createDataFrame([(i, x, datetime(2024, 1, 2)) for i, x in enumerate(urls)], "id int, url string, fetched_at timestamp")
+    events = spark.createDataFrame([("ads", "example.com/ads", "add", datetime(2024, 1, 1))], "list string, pattern string, action string, at timestamp")
+    assert sorted(r.id for r in listed_captures(captures, events).where("blocked").collect()) == [0, 1, 2]
