@@ -23,7 +23,6 @@ from sentencepiece import SentencePieceProcessor
 from stationstats.llm.words import mix, smaller_batches, text_buffer
 
 LONGEST_WORD = 40  # letters; longer runs are scored in stretches of this length
-LONGEST_PIECE = 12
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _START = 0x2581  # the vocabulary's mark for the start of a word
 _FEW = 1e-9  # probability of a single letter that no piece covers
@@ -86,15 +85,16 @@ class Pieces:
     hashes: np.ndarray
     order: np.ndarray
     known: np.ndarray
+    longest: int  # letters
 
     @classmethod
     def of(cls, vocabulary: list[str]) -> Pieces:
-        usable = [p for p in vocabulary if 0 < len(p.lstrip("▁")) <= LONGEST_PIECE and p.lstrip("▁").isalpha() and p.lower() == p]
+        usable = [p for p in vocabulary if p.lstrip("▁").isalpha() and p.lower() == p]
         hashes = np.array([_piece_hash(np.array([ord(c) for c in p])) for p in usable], np.uint64)
         order = np.argsort(hashes)
         known = np.zeros(1 << 20, bool)
         known[hashes >> np.uint64(44)] = True
-        return cls(hashes[order], order, known)
+        return cls(hashes[order], order, known, max((len(p.lstrip("▁")) for p in usable), default=1))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash among the pieces, -1 where it is none."""
@@ -119,7 +119,7 @@ class Lattice:
         self.steps = []
         for start in range(longest):
             total, power = np.zeros(len(length), np.uint64), np.uint64(1)
-            for end in range(start + 1, min(longest, start + LONGEST_PIECE) + 1):
+            for end in range(start + 1, min(longest, start + pieces.longest) + 1):
                 rows = np.flatnonzero(length >= end)
                 total = total + value[:, end - 1] * power
                 with np.errstate(over="ignore"):

@@ -5,12 +5,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationstats.llm.contamination import contamination
-from stationstats.llm.language import fit_languages, vocabulary, with_language
+from stationstats.llm.language import Lattice, Pieces, fit_languages, letter_words, vocabulary, with_language
 from stationstats.llm.near_duplicates import Similarity, near_duplicates
 from stationstats.llm.packing import near_equal, pack_lengths, packed
 from stationstats.llm.quality import fit_quality, quality_scores
@@ -118,6 +120,14 @@ def test_quality_and_language_on_held_out_rows(spark, test_data_dir):
     assert quality_scores(odd, fit_quality(docs, labels.limit(0), part != 0)).count() == 3
 
 
+def test_long_pieces_count_in_segmentations():
+    word = "implementation"
+    pieces = Pieces.of([word, "▁" + word, "▁"])
+    codes, first, end, _ = letter_words(pa.array([word]))
+    reach = Lattice(codes, first, end - first, pieces).forward(np.full((len(pieces.hashes) + 1, 1), 0.5))
+    assert reach[len(word), 0, 0] == 0.5 + 0.5 + 0.5 ** len(word)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id bigint, text string")
