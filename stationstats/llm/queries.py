@@ -17,6 +17,7 @@ from stationstats.llm.language import LanguageModel, fit_languages, vocabulary,
 from stationstats.llm.near_duplicates import Similarity, near_duplicates
 from stationstats.llm.packing import packed
 from stationstats.llm.quality import QualityModel, fit_quality, quality_scores
+from stationstats.llm.repeated_lines import repeated_lines, with_kept_lines
 from stationstats.llm.vectors import near_vectors
 from stationstats.sources.storage import run_folder
 
@@ -100,3 +101,10 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because ten documents have them, and a digest of what it keeps."""
+    docs = table(spark, sf_dir, "documents")
+    kept = with_kept_lines(docs, repeated_lines(docs, min_docs=10))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
