@@ -13,6 +13,9 @@ FEED_SCHEMA = (
     "m_flag string, q_flag string, s_flag string, obs_time string, file_year int, received_at timestamp"
 )
 
+# The feed as a record of deliveries: arrival times are wall-clock times of the receiving system.
+DELIVERIES_SCHEMA = "obs_id bigint, station_id string, obs_date date, element string, value bigint, file_year int, received_at timestamp_ntz"
+
 READINGS_COLUMNS = ("obs_id", "station_id", "year", "element", "value")
 
 
@@ -21,14 +24,21 @@ def read_daily_obs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def readings_from_feed(feed: DataFrame, elements: tuple[str, ...] = TEMPERATURE_ELEMENTS) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Read the typed feed with arrival times that no session time zone shifts."""
+    return spark.read.schema(DELIVERIES_SCHEMA).parquet(path)
+
+
+def readings_from_feed(
+    feed: DataFrame, elements: tuple[str, ...] = TEMPERATURE_ELEMENTS, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Temperature readings of the feed, with station and element normalised.
 
     Station id and element are trimmed of U+0000..U+0020 with case kept; only
     rows whose element is then exactly one of ``elements`` and whose station id
     and value are present are kept. Repeated deliveries, corrections and the
     ``-9999`` sentinel are ordinary readings. The year is the file year.
-    Output: ``obs_id, station_id, year, element, value``.
+    Output: ``obs_id, station_id, year, element, value`` and the columns of ``extra``.
     """
     element = trim_text("element")
     return feed.where(
@@ -39,4 +49,5 @@ def readings_from_feed(feed: DataFrame, elements: tuple[str, ...] = TEMPERATURE_
         F.col("file_year").alias("year"),
         element.alias("element"),
         "value",
+        *extra,
     )

@@ -7,9 +7,9 @@ import math
 import duckdb
 import pytest
 
-from stationstats.plans import feed_queries, line_queries, summary_queries
+from stationstats.plans import climate_queries, feed_queries, line_queries, summary_queries
 
-MODULES = (feed_queries, line_queries, summary_queries)
+MODULES = (climate_queries, feed_queries, line_queries, summary_queries)
 PAIRS = [
     (name[: -len("_SQL")].lower(), module)
     for module in MODULES
