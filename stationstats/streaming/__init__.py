@@ -10,18 +10,22 @@ from stationstats.streaming.jobs import (
     summary_table_stream,
     year_summaries_stream,
 )
-from stationstats.streaming.sources import stream_daily_obs, stream_lines
+from stationstats.streaming.silence import current_silence_alerts, silence_alerts_stream
+from stationstats.streaming.sources import stream_daily_obs, stream_deliveries, stream_lines
 from stationstats.streaming.upsert import UpsertLog
 
 __all__ = [
     "UpsertLog",
+    "current_silence_alerts",
     "current_station_means",
     "current_year_summaries",
     "latest_report",
     "means_report_stream",
     "series_report_stream",
+    "silence_alerts_stream",
     "station_means_stream",
     "stream_daily_obs",
+    "stream_deliveries",
     "stream_lines",
     "summary_table_stream",
     "year_summaries_stream",

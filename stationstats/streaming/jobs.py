@@ -51,7 +51,7 @@ def _summary_schema(keys: Sequence[str]) -> str:
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _start(
+def start_batches(
     totals: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -97,7 +97,7 @@ def station_means_stream(
     readings = readings_from_feed(stream_daily_obs(spark, source, max_files_per_trigger))
     log = UpsertLog(sink, STATION)
     totals = summarize(readings, STATION)
-    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
+    return start_batches(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
 
 
 def current_station_means(spark: SparkSession, sink: str) -> DataFrame:
@@ -123,7 +123,7 @@ def year_summaries_stream(
     readings = readings_from_feed(stream_daily_obs(spark, source, max_files_per_trigger))
     log = UpsertLog(sink, STATION_YEAR)
     totals = summarize(readings, STATION_YEAR)
-    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
+    return start_batches(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
 
 
 def current_year_summaries(spark: SparkSession, sink: str) -> DataFrame:
@@ -151,7 +151,7 @@ def summary_table_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     log = UpsertLog(sink, STATION_YEAR)
-    return _start(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
+    return start_batches(totals, log.write_batch, checkpoint, available_now, processing_time, "update", state_partitions)
 
 
 def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -192,7 +192,7 @@ def means_report_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop"), STATION)
     on_batch = _report_writer(reports, _render_means)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete", state_partitions)
+    return start_batches(totals, on_batch, checkpoint, available_now, processing_time, "complete", state_partitions)
 
 
 def series_report_stream(
@@ -213,7 +213,7 @@ def series_report_stream(
     lines = stream_lines(spark, source, source_format, max_files_per_trigger)
     totals = summarize(observations_to_aggregate(lines, "drop", file_years=True), STATION_YEAR)
     on_batch = _report_writer(reports, _render_series)
-    return _start(totals, on_batch, checkpoint, available_now, processing_time, "complete", state_partitions)
+    return start_batches(totals, on_batch, checkpoint, available_now, processing_time, "complete", state_partitions)
 
 
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:

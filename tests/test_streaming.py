@@ -209,3 +209,29 @@ def test_state_partitions_apply_to_the_query_only(spark, fresh_dir):
     offsets = sorted((fresh_dir / "checkpoint" / "offsets").glob("[0-9]*"))
     assert '"spark.sql.shuffle.partitions":"2"' in offsets[-1].read_text()
     assert query.lastProgress["numInputRows"] == 9
+
+
+def test_one_alert_for_each_silence_also_after_restarts(spark, fresh_dir):
+    from datetime import date, datetime, timedelta
+
+    from stationstats.sources.feed import DELIVERIES_SCHEMA
+    from stationstats.streaming import current_silence_alerts, silence_alerts_stream
+
+    start = datetime(2024, 1, 1, 12, 0, 0, 5)
+    landing, sink = fresh_dir / "landing", str(fresh_dir / "alerts")
+    waves = [
+        [("A", 0), (" A", 0), ("B", 0), ("B", 20), (None, 30)],  # exactly 30 days is not silence
+        [("B", 35)],  # A has been silent since day 0
+        [(None, 40), ("B", 64)],
+        [("A", 70), ("B", 71), ("A", 101), ("B", 101), ("", 102)],  # A returns, and is silent for another 31 days
+        [("B", 132)],  # A and B have been silent for 31 days, the station without a name for 30
+    ]
+    alerts = [[], [("A", 0)], [("A", 0)], [("A", 0), ("A", 70)], [("A", 0), ("A", 70), ("A", 101), ("B", 101)]]
+    for number, rows in enumerate(waves):
+        data = [(k, s, date(2023, 1, 1) + timedelta(d), "PRCP", None, 2023, start + timedelta(d)) for k, (s, d) in enumerate(rows)]
+        spark.createDataFrame(data, DELIVERIES_SCHEMA).write.parquet(str(landing / f"wave-{number}"))
+        for _ in range(2):  # the second start finds nothing new
+            _run(lambda: silence_alerts_stream(spark, str(landing / "*"), sink, str(fresh_dir / "checkpoint")))
+        found = sorted((r.station_id, (r.last_seen - start).days) for r in current_silence_alerts(spark, sink).collect())
+        assert found == sorted(alerts[number]), number
+    assert {r.last_obs_date - r.last_seen.date() for r in current_silence_alerts(spark, sink).collect()} == {timedelta(-365)}
