@@ -22,6 +22,7 @@ import sys
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationstats.operators import (
     STATION_YEAR,
@@ -40,7 +41,7 @@ from stationstats.operators import (
     summarize,
     with_file_year,
 )
-from stationstats.sources.lines import read_line_files, read_year_files
+from stationstats.sources.lines import lines_of_years, read_line_files, read_year_files
 from stationstats.sources.storage import applied_markers, current_version, replace_table
 from stationstats.sources.summaries import distinct_summaries
 from stationstats.sources.text_report import write_report
@@ -201,6 +202,22 @@ def summary_upsert_job(
     return replace_table(upsert_summaries(stored, readings), table, markers=markers)
 
 
+def replace_years_job(stored: DataFrame, lines: DataFrame, years: Iterable[int], table: str) -> str | None:
+    """Replace the summary table at ``table`` by ``stored`` with the named years taken from their files in ``lines``.
+
+    Late files count. Nothing stored for a named year remains, even for
+    stations that its files lack; other years stay as they are. A named year
+    without a file fails before anything is written, and running the job again
+    on its own result changes nothing. ``table`` may be the stored table's own
+    folder; its previous version is kept beside it and returned.
+    """
+    years = list(years)
+    republished = lines_of_years(lines, years, include_late=True)
+    fresh = station_year_summaries(republished.select("path", "line"), "drop")
+    kept = distinct_summaries(stored).where(~F.col("year").isin(years))
+    return replace_table(merge_summaries(kept, fresh, keys=STATION_YEAR), table)
+
+
 def _parse_args(argv: Sequence[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog="stationstats",

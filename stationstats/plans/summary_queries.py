@@ -24,11 +24,10 @@ from stationstats.operators import (
 )
 from stationstats.plans import sql
 from stationstats.plans.feed_queries import feed_readings
-from stationstats.plans.jobs import station_year_summaries, summary_upsert_job, temperature_readings
+from stationstats.plans.jobs import replace_years_job, station_year_summaries, summary_upsert_job, temperature_readings
 from stationstats.operators.elements import SUMMARY_MEASURES
 from stationstats.plans.line_queries import obs_lines
-from stationstats.sources.lines import lines_of_years
-from stationstats.sources.storage import replace_table, run_folder
+from stationstats.sources.storage import run_folder
 from stationstats.sources.summaries import distinct_summaries, read_station_summaries
 
 
@@ -217,17 +216,10 @@ REPUBLISHED_YEARS = (2021, 2024)
 
 
 def summary_replace_years(spark: SparkSession, tables_dir: str, years: Iterable[int] = REPUBLISHED_YEARS) -> DataFrame:
-    """Replace the stored summaries of republished years by those of their files, and keep the other years.
-
-    The result is stored as a new table, which is read back; a year without a
-    file fails before anything is written.
-    """
-    years = list(years)
-    lines = lines_of_years(obs_lines(spark, tables_dir), years, include_late=True)
-    fresh = station_year_summaries(lines.select("path", "line"), "drop")
-    kept = stored_summaries(spark, tables_dir).where(~F.col("year").isin(years))
+    """The stored summaries with republished years replaced by those of their files, as a new table."""
     table = run_folder(spark, "station-year-summaries")
-    replace_table(merge(kept, fresh, keys=STATION_YEAR), table)
+    stored = read_station_summaries(spark, f"{tables_dir}/station_summaries.parquet")
+    replace_years_job(stored, obs_lines(spark, tables_dir), years, table)
     return spark.read.parquet(table)
 
 
