@@ -2,10 +2,11 @@
 
 Each task packs the documents it reads, in groups of a bounded number of tokens,
 so nothing is shuffled. Documents longer than a sequence fill whole ones first.
-What remains is dealt to the fewest sequences that can hold it by the
-Karmarkar-Karp method: partial partitions are merged, the fullest sequences of
-one with the emptiest of the other, starting with the most uneven ones. Where a
-sequence still exceeds its capacity, the excess is cut off and moved to one with room.
+What remains is dealt to sequences of nearly equal length by the Karmarkar-Karp
+method: partial partitions are merged, the fullest sequences of one with the
+emptiest of the other, starting with the most uneven ones. While a sequence
+exceeds its capacity, the number of sequences rises. Documents are cut only if
+keeping them whole would take over 2 % more sequences than their tokens fill.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationstats.llm.tokens import WordTokenizer
+from stationstats.llm.tokens import word_tokenizer
 from stationstats.llm.words import smaller_batches
 
 GROUP = 512  # full sequences' worth of tokens that are packed together
@@ -71,26 +72,22 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[tuple[int, int,
         full += [[(k, at, capacity)] for at in range(0, whole, capacity)]
         if length > whole:
             rest.append((k, whole, length - whole))
-    if not rest:
-        return full
-    ways = -(-sum(x[2] for x in rest) // capacity)
-    bins = [[rest[i] for i in items] for items in near_equal([x[2] for x in rest], ways)]
-    loads = [sum(x[2] for x in items) for items in bins]
-    room = sorted((load, k) for k, load in enumerate(loads) if load < capacity)
-    for items, load in zip(bins, loads):
-        excess = load - capacity
-        while excess > 0:
-            load, other = room.pop(0)
-            k, at, length = items.pop()
-            moved = min(excess, length, capacity - load)
-            if length > moved:
-                items.append((k, at, length - moved))
-            bins[other].append((k, at + length - moved, moved))
-            excess -= moved
-            if load + moved < capacity:
-                room.append((load + moved, other))
-                room.sort()
-    return full + bins
+    total = sum(x[2] for x in rest)
+    least = ways = -(-total // capacity)
+    longest = capacity
+    while rest:
+        bins = near_equal([x[2] for x in rest], ways)
+        fullest = max(sum(rest[i][2] for i in items) for items in bins)
+        if fullest <= capacity:
+            return full + [[rest[i] for i in items] for items in bins if items]
+        # The fullest sequence lies about as far above the mean with a few more sequences.
+        room = capacity - (fullest - total // ways)
+        ways = max(ways + 1, -(-total // room) if room > 0 else 0)
+        if room <= 0 or ways > least + max(1, least // 50):
+            longest, ways = -(-longest // 2), least
+            parts = ((k, at, size, -(-size // longest)) for k, at, size in rest)
+            rest = [(k, at + size * i // n, size * (i + 1) // n - size * i // n) for k, at, size, n in parts for i in range(n)]
+    return full
 
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -104,15 +101,15 @@ def packed(
 
     ``tokenizer`` is the path of a ``tokenizers`` file; every document's ids end
     with ``end_id``, so a null or empty text is that id alone. Pieces of a
-    sequence lie gapless from offset 0 and hold at most ``capacity`` ids. A group
-    of documents is padded by less than one sequence in all. ``with_ids`` adds
+    sequence lie gapless from offset 0 and hold at most ``capacity`` ids. Padding
+    takes about 2 % of the ids, and at most two sequences more for each task. ``with_ids`` adds
     the ids themselves as ``ids``. Repeated documents are packed each for
     itself; without rows there are no pieces. Sequence ids are unique and the
     same whenever a task runs again over the same rows.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int | None, np.ndarray]] = []
         tokens = 0

@@ -94,7 +94,7 @@ def test_packing_keeps_every_id_once(spark, texts):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert ids == {i: whole.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
-    assert max(ends.values()) <= 256 and sum(256 - x for x in ends.values()) < 2 * 256
+    assert max(ends.values()) <= 256 and sum(256 - x for x in ends.values()) < 2 * 3 * 256
 
 
 def test_near_equal_partition():
@@ -105,6 +105,24 @@ def test_near_equal_partition():
     assert pack_lengths([], 8) == [] and pack_lengths([8, 16], 8) == [[(0, 0, 8)], [(1, 0, 8)], [(1, 8, 8)]]
 
 
+@pytest.mark.parametrize("sizes", [[1200] * 300, [2100] * 100, [4095] * 9, [1], [4000, 4000, 100], None])
+def test_window_count_rises_until_all_fit(sizes):
+    sizes = sizes or [rng.randint(1, 3000) for _ in range(900)]
+    least = -(-sum(sizes) // 4096)
+    dealt = near_equal(sizes, least)
+    packs = pack_lengths(sizes, 4096)
+    assert max(sum(x[2] for x in pack) for pack in packs) <= 4096
+    assert least <= len(packs) <= least + max(1, least // 50)
+    if least > 1 and max(sum(sizes[i] for i in items) for items in dealt) > 4096 and len({x[0] for pack in packs for x in pack}) == sum(map(len, packs)):
+        assert len(packs) > least  # no document was cut, so the count rose
+    places = sorted(x for pack in packs for x in pack)
+    ends = {}
+    for item, start, length in places:
+        assert start == ends.get(item, 0) and length > 0
+        ends[item] = start + length
+    assert [ends[k] for k in range(len(sizes))] == sizes
+
+
 def test_quality_and_language_on_held_out_rows(spark, test_data_dir):
     docs = spark.read.parquet(str(test_data_dir / "sf0.01/documents.parquet"))
     labels = spark.read.parquet(str(test_data_dir / "sf0.01/labels.parquet"))
