@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from stationstats.llm.words import smaller_batches
 
-_MARKUP = re.compile(
-    r"""<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:"[^"]*"[^>"']*|'[^']*'[^>"']*)*)>)""", re.S
-)
+_MARKUP = re.compile(r"<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*))", re.S)
+_TAG_PART = re.compile(r""">|=\s*(["'])""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -46,9 +45,13 @@ _FURNITURE = set(
 _MARKS = set(
     "ad ads advert advertisement adverts sponsor sponsored promo banner cookie cookies consent gdpr notice "
     "notices popup modal overlay newsletter subscribe subscription signup login sidebar sidenav menu nav navbar "
-    "breadcrumb breadcrumbs footer comment comments respond disqus share sharing recommended "
+    "breadcrumb breadcrumbs footer share sharing recommended "
     "pagination pager toolbar masthead skip".split()
 )
+#: Words in the class or id of what readers wrote, which never belongs to the text however long it is.
+_COMMENTS = set("comment comments commenter respond disqus".split())
+#: Words that turn such a name into a statement about the page.
+_ABOUT = set("open closed on off enabled disabled allowed status count".split())
 #: Words that name blocks of text as well: page builders call every block a widget, and sections are named after their topic.
 _VAGUE_MARKS = set("widget discussion social related navigation advertising promotion".split())
 #: Words of names that tell what stands beside an element, such as "has-sidebar".
@@ -60,7 +63,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class _Element:
-    __slots__ = ("name", "parent", "dropped", "in_article", "chars", "tags", "link_chars", "link_tags", "children", "order", "marks", "vague")
+    __slots__ = ("name", "parent", "dropped", "in_article", "chars", "tags", "link_chars", "link_tags", "children", "order", "marks", "vague", "comments")
 
     def __init__(self, name: str, parent: _Element | None, dropped: bool, order: int) -> None:
         self.name, self.parent, self.dropped, self.order = name, parent, dropped, order
@@ -68,7 +71,7 @@ class _Element:
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.children: list[_Element] = []
         self.marks: frozenset[str] = frozenset()
-        self.vague = False
+        self.vague = self.comments = False
 
     def density(self, link_share: float) -> float:
         """Characters per tag, adjusted by how much of the text and how many of the tags are links."""
@@ -86,9 +89,9 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return bool(attributes and name not in _WHOLE and _HIDDEN.search(attributes))
 
 
-def _hints(attributes: str, in_article: bool) -> tuple[frozenset[str], bool]:
-    """The classes, ids and roles that hint at furniture, and whether there are vague hints."""
-    marks, vague = set(), False
+def _hints(attributes: str, in_article: bool) -> tuple[frozenset[str], bool, bool]:
+    """The classes, ids and roles that hint at furniture, whether there are vague hints, and whether they name readers' comments."""
+    marks, vague, comments = set(), False, False
     for value in _NAMES.findall(attributes):
         for name in value.strip("\"'").split():
             words = {w.lower() for w in _WORD.findall(name)}
@@ -97,27 +100,31 @@ def _hints(attributes: str, in_article: bool) -> tuple[frozenset[str], bool]:
             if words & _MARKS or "header" in words and not in_article:
                 marks.add(name)
             vague = vague or bool(words & _VAGUE_MARKS)
-    return frozenset(marks), vague
+            comments = comments or bool(words & _COMMENTS) and not words & _ABOUT
+    return frozenset(marks), vague, comments
 
 
 def _drop_hinted(elements: list[_Element]) -> None:
     """Mark as dropped what hints and content show to be furniture.
 
-    An element goes on a vague hint if over a quarter of its text is links, and on
+    Readers' comments always go, with all they hold but an article that is none of them. Another element goes on a vague hint if over a quarter of its text is links, and on
     another one always, but never if it, or all elements of that name together,
     hold most of the page's text outside links. A few lines beside an article are
     not the page's text, however short the article is.
     """
-    if not any(e.marks or e.vague for e in elements):
+    if not any(e.marks or e.vague or e.comments for e in elements):
         return
     text, links, article = [e.chars for e in elements], [0] * len(elements), [False] * len(elements)
     for e in reversed(elements[1:]):
         if e.name == "a":
             links[e.order] += text[e.order]
             text[e.order] = 0
+        article[e.order] |= e.name in _ARTICLES and text[e.order] > 0 and not e.comments
+        if e.comments and not article[e.order]:
+            e.dropped = True
+            continue
         text[e.parent.order] += text[e.order]
         links[e.parent.order] += links[e.order]
-        article[e.order] |= e.name in _ARTICLES and text[e.order] > 0
         article[e.parent.order] |= article[e.order]
     held: Counter[str] = Counter()
     around = [frozenset()] * len(elements)  # names already counted further up
@@ -136,12 +143,43 @@ def _drop_hinted(elements: list[_Element]) -> None:
                 e.dropped |= e.vague and 3 * links[e.order] > text[e.order]
 
 
+class _Tags:
+    """Finds where tags end, from left to right. A quote opens a value only right after an equals sign."""
+
+    def __init__(self, html: str) -> None:
+        self._html = html
+        self._unclosed: set[str] = set()  # quotes that don't occur any more
+
+    def end(self, at: int) -> int:
+        """The position after the tag whose attributes start at ``at``, or -1 if it is never closed."""
+        while found := _TAG_PART.search(self._html, at):
+            at = found.end()
+            quote = found[1]
+            if not quote:
+                return at
+            if quote not in self._unclosed:
+                close = self._html.find(quote, at)
+                if close < 0:
+                    self._unclosed.add(quote)
+                else:
+                    at = close + 1
+        return -1
+
+
 def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     """The elements in page order, and the text blocks with the element that holds each."""
     root = _Element("html", None, False, 0)
     elements, blocks = [root], []
     node, pending, at, end = root, [], 0, len(html)
     runs: list[list[tuple[_Element, str]]] = []
+    tags, opened = _Tags(html), Counter()
+
+    def leave(above: _Element) -> None:
+        """Close all open elements below ``above``."""
+        nonlocal node
+        while node is not above:
+            opened[node.name] -= 1
+            node = node.parent
 
     def close_block() -> None:
         nonlocal pending
@@ -162,35 +200,42 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
         if not found:
             add(html[at:])
             break
-        add(html[at : found.start()])
-        at = found.end()
         if not found[2]:
+            add(html[at : found.start()])
+            at = found.end()
             continue
-        name = found[2].lower()
+        tag_end = tags.end(found.end())
+        if tag_end < 0:
+            add(html[at:])
+            break
+        add(html[at : found.start()])
+        at = tag_end
+        name, attributes = found[2].lower(), html[found.end() : tag_end - 1]
         if name not in _INLINE:
             close_block()
         elif name == "br":
             add(" ")
         if found[1]:
-            above = node
-            while above.parent and above.name != name:
-                above = above.parent
-            if above.parent:
-                node = above.parent
+            if opened[name]:
+                above = node
+                while above.name != name:
+                    above = above.parent
+                leave(above.parent)
             continue
         if name not in _INLINE:  # a new block ends an open paragraph and what was left open in it
             above = node
             while above.parent and (above.name in _INLINE or above.name == "p"):
                 above = above.parent
-                if above.name not in _INLINE and above.name != "p":
-                    node = above
             closes = _CLOSES.get(name, ())
-            while node.name in closes and node.parent:
-                node = node.parent
+            while above.name in closes and above.parent:
+                above = above.parent
+            leave(above)
         in_article = node.in_article or node.name in _ARTICLES
-        element = _Element(name, node, node.dropped or _is_furniture(name, found[3], in_article), len(elements))
-        if found[3] and not element.dropped and name not in _WHOLE:
-            element.marks, element.vague = _hints(found[3], in_article)
+        element = _Element(name, node, node.dropped or _is_furniture(name, attributes, in_article), len(elements))
+        if attributes and not element.dropped and name not in ("body", "html"):
+            marks, vague, element.comments = _hints(attributes, in_article)
+            if name not in _WHOLE:
+                element.marks, element.vague = marks, vague
         if name == "a":
             element.link_tags = 1
         elements.append(element)
@@ -198,9 +243,9 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
         if name in _RAW:
             close = re.compile(f"</{name}", re.I).search(html, at)
             at = close.start() if close else end
+        if name in _RAW or name not in _VOID and not attributes.endswith("/"):
             node = element
-        elif name not in _VOID and not found[3].endswith("/"):
-            node = element
+            opened[name] += 1
     close_block()
     _drop_hinted(elements)
     for run in runs:

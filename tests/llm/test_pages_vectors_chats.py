@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import time
 from datetime import datetime
 
 import pytest
@@ -61,6 +62,34 @@ def test_main_text_keeps_sections_named_after_their_topic():
     assert main_text("<div class='ad'>Longer than the article</div><article><p>Short</article>") == "Short"
 
 
+LONG, SHORT = "What a reader thinks about it all. " * 30, "The article says this in a few words."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><article><p>{a}</p></article><section class='comments'>{c}</section></body>",
+    "<body><article><p>{a}</p><section class='comments'>{c}</section></article></body>",
+    "<body><div class='post comments-open'><p>{a}</p></div><div id='disqus_thread'>{c}</div></body>",
+    "<body><main class='no-comments'><p>{a}</p></main>{c}</body>",
+    "<body><div id='comments-wrapper'><article><p>{a}</p></article>{c}</div></body>",
+])
+def test_comments_longer_than_the_article_are_left_out(page):
+    comments = f"<article class='comment' id=c1><p>{LONG}</p></article>" * 6
+    assert main_text(page.format(a=SHORT, c=comments)) == SHORT
+
+
+def test_quotes_open_values_only_after_an_equals_sign():
+    text = "Text of the paragraph. " * 5
+    for tag in ("<a href=x title=Bob's>", '<p class="a"">', "<p title='a > b' \"c>", "<p data-x = 'it>\"s'>", "<p title=\"unclosed>"):
+        assert main_text(f"<body><p>{text}</p>{tag}{text}</p><p>{text}</p></body>") == "\n\n".join([text.strip()] * 3)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x='", '<a x="y', "<", "</span>", "<b>", "<p><b>", "<!-- ", "a = b ", "<li class=", "<div>", "<script>"])
+def test_time_grows_with_the_length_of_broken_markup(part):
+    began = time.process_time()
+    main_text("<div>" * 8000 + part * (200_000 // len(part)))
+    assert time.process_time() - began < 5
+
+
 @pytest.mark.parametrize("how", [SignTables(), SignTables(bucket=8, block=10)])
 def test_near_vectors_equal_brute_force(spark, how):
     rng = random.Random(3)
