@@ -10,16 +10,21 @@ checks the total length and takes the chunked framing off.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
+import io
 import re
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationstats.llm.key_filter import may_match
 from stationstats.llm.words import smaller_batches
+from stationstats.sources.storage import run_folder
 
 _BETWEEN = "\r\n\r\n"  # ends the headers of a record, and the record itself
 _VERSION = "WARC/1.1"
@@ -63,10 +68,12 @@ def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + _BETWEEN.encode() + block
 
 
-def _page_records(own: str, url: str | None, payload: bytes, original: str | None, segment: int) -> list[bytes]:
+def _page_records(own: str, url: str | None, payload: bytes, original: str | None, fetched: int, segment: int) -> list[bytes]:
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     target = None if url is None else _CONTROL.sub(lambda x: f"%{ord(x[0]):02X}", url)
-    about = [("WARC-Record-ID", f"<{own}>"), ("WARC-Target-URI", target), ("WARC-Payload-Digest", digest)]
+    date = ("WARC-Date", dt.datetime.fromtimestamp(fetched, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    http = ("Content-Type", "application/http; msgtype=response")
+    about = [("WARC-Record-ID", f"<{own}>"), date, ("WARC-Target-URI", target), ("WARC-Payload-Digest", digest), http]
     if original is not None:
         block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -79,7 +86,7 @@ def _page_records(own: str, url: str | None, payload: bytes, original: str | Non
     out = [_record([("WARC-Type", "response"), *about, ("WARC-Segment-Number", 1)], parts[0])]
     for k, part in enumerate(parts[1:], 2):
         headers = [
-            ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{own}:{k}>"), ("WARC-Segment-Origin-ID", f"<{own}>"),
+            ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{own}:{k}>"), date, ("WARC-Segment-Origin-ID", f"<{own}>"),
             ("WARC-Segment-Number", k), ("WARC-Segment-Total-Length", total if k == len(parts) else None),
         ]
         out.append(_record(headers, part))
@@ -88,7 +95,8 @@ def _page_records(own: str, url: str | None, payload: bytes, original: str | Non
 
 def write_archives(
     pages: DataFrame, folder: str, segment: int = 1 << 16, revisit_from: int = 0, compression: str = "gzip",
-    records_per_file: int = 10_000, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+    file_bytes: int = 256 << 20, fetched_col: str | None = None,
+    id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
 ) -> None:
     """Write a record for each row of ``pages`` to WARC files in the new folder ``folder``.
 
@@ -96,57 +104,77 @@ def write_archives(
     with the largest id is the response and the others revisit it. A null html is
     an empty payload; rows without id or url are written without it; of rows
     repeated with one id, one is the response. Blocks of over ``segment`` bytes
-    are continued in further records.
+    are continued in further records, and a file holds at most about
+    ``file_bytes`` before compression. ``fetched_col`` names the timestamp of
+    each page's capture; without it, or where it is null, records carry the time of writing.
+
+    The pages are numbered and stored first, since another reading of them
+    could number them differently.
     """
+    now = int(time.time())
+    fetched = F.lit(now) if fetched_col is None else F.coalesce(F.unix_seconds(F.col(fetched_col).cast("timestamp")), F.lit(now))
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(
         F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.monotonically_increasing_id()).alias("own"),
         F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"), html.alias("html"),
-        F.when(F.octet_length(html) >= revisit_from, F.sha1(html)).alias("digest"),
+        fetched.cast("bigint").alias("fetched"), F.when(F.octet_length(html) >= revisit_from, F.sha1(html)).alias("digest"),
     )
+    numbered = run_folder(pages.sparkSession, "numbered-pages")
+    rows.write.parquet(numbered)
+    rows = pages.sparkSession.read.parquet(numbered)
     shared = rows.where("digest is not null").groupBy("digest").agg(F.max(F.struct("id", "own")).alias("last"), F.count("*").alias("n"))
     shared = shared.where("n > 1").select("digest", F.col("last.own").alias("original"))
-    placed = rows.join(shared, "digest", "left").select(
-        "own", "url", "html", F.when(F.col("original") != F.col("own"), F.col("original")).alias("original")
+    copied = may_match(shared, "digest")  # only pages that may share their payload are shuffled
+    placed = rows.where(copied).join(shared, "digest", "left").select(
+        "own", "url", "html", F.when(F.col("original") != F.col("own"), F.col("original")).alias("original"), "fetched"
     )
+    placed = placed.union(rows.where(~copied).select("own", "url", "html", F.lit(None).cast("string"), "fetched"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller_batches(batches, 2):
-            own, url, html, original = (c.to_pylist() for c in batch.columns)
-            found = [
-                r.decode() for a, b, c, d in zip(own, url, html, original) for r in _page_records(a, b, c.encode(), d, segment)
-            ]
+            pages = zip(*(c.to_pylist() for c in batch.columns))
+            found = [r.decode() for own, url, html, *rest in pages for r in _page_records(own, url, html.encode(), *rest, segment)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["value"])
 
-    written = placed.mapInArrow(records, "value string").write.option("lineSep", _BETWEEN).option("maxRecordsPerFile", records_per_file)
+    written = placed.mapInArrow(records, "value string").write.option("lineSep", _BETWEEN).option("maxRecordsPerFile", max(1, file_bytes // segment))
     written.text(folder, compression=compression)
 
 
+_PAGES = ("response", "revisit")
 _RAW = (
     "record_type string, record_id string, refers_to string, url string, digest string, "
     "origin string, segment int, total bigint, block binary"
 )
 
 
-def _parsed(content: bytes) -> Iterator[tuple]:
-    at = 0
-    while (start := content.find(_VERSION[:5].encode(), at)) >= 0:
-        head = content.index(b"\r\n\r\n", start)
-        lines = content[start:head].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
-        at = head + 4 + int(headers["content-length"])
+def _parsed(file: io.BufferedIOBase) -> Iterator[tuple]:
+    """The records of an archive one by one, without those of other types that are no part of a segmented record."""
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers = {}
+        while (line := file.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        size = int(headers["content-length"])
+        block = file.read(size)
+        if len(block) < size:
+            raise ValueError(f"record {headers.get('warc-record-id')} ends after {len(block)} of {size} bytes")
         ids = [headers.get(x, "").strip("<>") or None for x in ("warc-record-id", "warc-refers-to", "warc-segment-origin-id")]
         number, total = (int(headers[x]) if x in headers else None for x in ("warc-segment-number", "warc-segment-total-length"))
         digest = headers.get("warc-payload-digest", "").rpartition(":")[2] or None
         origin = ids[2] or (ids[0] if number else None)
-        yield headers.get("warc-type"), ids[0], ids[1], headers.get("warc-target-uri"), digest, origin, number, total, content[head + 4 : at]
+        if number or headers.get("warc-type") in _PAGES:
+            yield headers.get("warc-type"), ids[0], ids[1], headers.get("warc-target-uri"), digest, origin, number, total, block
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``record_type, record_id, refers_to, url, digest, payload_bytes, payload`` of each response and revisit.
 
-    Files may be plain or gzip and are each read by one task, so they should stay
-    well under a gigabyte. Segments of one record are put together wherever they
+    All files in ``folder`` are read, whatever their names, but for those that
+    start with a dot or an underscore. They may be plain or gzip, and each is
+    unpacked record by record in one task. Records of other types, such as
+    requests, are left out. Segments of one record are put together wherever they
     lie. ``payload`` is null for revisits, whose size is the one they state. A record
     with a missing segment or a wrong total length, or a payload that differs
     from its digest, fails the read. An empty archive gives no rows.
@@ -163,10 +191,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
         for batch in batches:
             for value in batch.column(0):
-                content = value.as_py()
-                content = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+                content = io.BytesIO(value.as_py())
+                packed = content.getbuffer()[:2] == b"\x1f\x8b"
                 rows, size = [], 0
-                for row in _parsed(content):
+                for row in _parsed(gzip.open(content) if packed else content):
                     rows.append(row)
                     size += len(row[-1])
                     if size > 4 << 20:
@@ -183,7 +211,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 block = b"".join(x["block"] for x in blocks)
                 if numbers != [None] and (numbers != list(range(1, len(blocks) + 1)) or total != len(block)):
                     raise ValueError(f"record {own} is not complete: segments {numbers}, {len(block)} of {total} bytes")
-                head, _, body = block.partition(b"\r\n\r\n")
+                head, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
                 fields = {a.strip().lower(): b.strip() for a, _, b in (x.partition(b":") for x in head.split(b"\r\n")[1:])}
                 if kind == "revisit":
                     sizes.append(int(fields.get(b"content-length", 0)))
@@ -199,7 +227,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 ["record_type", "record_id", "refers_to", "url", "digest", "payload_bytes", "payload"],
             )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
+    files = spark.read.format("binaryFile").load(folder).select("content")
     raw = files.mapInArrow(parse, _RAW)
     about = ["record_type", "record_id", "refers_to", "url", "digest"]
     part = F.struct("segment", "total", "block")
@@ -207,6 +235,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     split = raw.where("segment is not null").groupBy("origin").agg(
         *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in about], F.sort_array(F.collect_list(part)).alias("blocks")
     )
+    split = split.where(F.col("record_type").isNull() | F.col("record_type").isin(*_PAGES))  # without a first segment the read fails
     return whole.union(split.select(*about, "blocks")).mapInArrow(
         payloads, "record_type string, record_id string, refers_to string, url string, digest string, payload_bytes bigint, payload binary"
     )

@@ -1,5 +1,6 @@
 """Operators over pages, vectors, chats and URLs, on small rows made up for the tests."""
 
+import gzip
 import json
 import math
 import random
@@ -24,6 +25,46 @@ def test_archives_round_trip(spark, fresh_dir):
     assert bytes(rows["5"].payload).decode() == pages[4][2] and bytes(rows["4"].payload) == b""
 
 
+def test_archives_of_other_crawlers(spark, fresh_dir):
+    """Records of several types in files of any name, plain and packed, made up for the test."""
+    def record(kind, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Date: 2024-01-01T00:00:00Z", *more, f"Content-Length: {len(block)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    (fresh_dir / "a").mkdir()
+    info, asked = record("warcinfo", b"software: x\r\n"), record("request", b"GET / HTTP/1.1\r\n\r\n", "WARC-Record-ID: <urn:q>")
+    page = record("response", b"HTTP/1.1 200 OK\r\n\r\nbody\r\nWARC/1.0", "WARC-Record-ID: <urn:1>")
+    parts = [record(t, b, f"WARC-Record-ID: <urn:r{k}>", f"WARC-Segment-Number: {k}", *more) for t, b, k, *more in (
+        ("resource", b"not ", 1), ("continuation", b"a page", 2, "WARC-Segment-Origin-ID: <urn:r1>", "WARC-Segment-Total-Length: 10"))]
+    (fresh_dir / "a" / "crawl-0.warc").write_bytes(info + asked + page + parts[1])
+    (fresh_dir / "a" / "crawl-1.warc.gz").write_bytes(gzip.compress(record("response", b"1.2.3.4", "WARC-Record-ID: <urn:dns>")) + gzip.compress(parts[0]))
+    found = {r.record_id: bytes(r.payload) for r in read_archives(spark, str(fresh_dir / "a")).collect()}
+    assert found == {"urn:1": b"body\r\nWARC/1.0", "urn:dns": b"1.2.3.4"}
+
+
+def test_archives_of_pages_whose_order_changes(spark, fresh_dir):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(batch.num_rows), batch.num_rows))
+
+    schema = "page_id bigint, url string, html string, own string, at timestamp"
+    rows = [(k, "http://a/", f"text {k % 40}", "x", datetime(2024, 5, 6)) for k in range(400)]
+    pages = spark.createDataFrame(rows, schema).coalesce(1).mapInArrow(shuffled, schema)
+    write_archives(pages, str(fresh_dir / "w"), fetched_col="at", file_bytes=1 << 20, compression="none")
+    records = read_archives(spark, str(fresh_dir / "w")).collect()
+    own = {r.record_id for r in records if r.record_type == "response"}
+    assert len(records) == 400 and len(own) == 40 and {int(x.split(":")[2]) for x in own} == set(range(360, 400))
+    assert all(r.refers_to in own for r in records if r.record_type == "revisit")
+    texts = [p.read_bytes() for p in (fresh_dir / "w").glob("part-*")]
+    assert len(texts) > 20 and sum(x.count(b"WARC-Date: 2024-05-06T00:00:00Z\r\n") for x in texts) == 400
+
+
+def test_no_pages(spark, fresh_dir):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    write_archives(none, str(fresh_dir / "w"))
+    assert read_archives(spark, str(fresh_dir / "w")).collect() == [] and main_texts(none).collect() == []
+
+
 def test_main_text_without_furniture(spark):
     page = """<html><head><title>t</title></head><body><header>Site</header><div id="sidebar">x</div><div class="content"><h2>Ti&amp;tle</h2>
     <p>One  two<br>three.<p>Second with a <a href=x>link</a>.<ul><li>a<li>b</ul><section><p>A longer part of the text.</section></div>
