@@ -35,17 +35,24 @@ def _address(url: Column) -> Column:
     return F.regexp_replace(bare, r"^([^/:]*):\d*|/+$", "$1")
 
 
-def _lookups(address: Column) -> Column:
-    """All patterns that cover an address: its domains of two labels or more, each with its path part by part."""
-    parts = F.split(address, "/")
-    labels = F.split(parts[0], r"\.")
-    domains = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
-        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
-    )
-    path = F.slice(parts, 2, F.size(parts))
-    paths = F.transform(F.sequence(F.lit(0), F.size(path)), lambda k: F.array_join(F.concat(F.array(F.lit("")), F.slice(path, F.lit(1), k)), "/"))
-    return F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda path: F.concat(domain, path))))
+def _lookups(address: Column, shapes: list[tuple[int, int]]) -> Column:
+    """The patterns of the given shapes that cover an address.
+
+    A shape is a number of domain labels and a number of path parts. An address
+    is covered by its own host and the domains of two labels or more above it,
+    each alone and with every leading part of the path.
+    """
+    host = F.substring_index(address, "/", 1)
+    path = F.substr(address, F.char_length(host) + 1)
+    labels, parts = F.regexp_count(host, F.lit(r"\.")) + 1, F.regexp_count(path, F.lit("/"))
+    found = [
+        F.when(
+            (labels >= n) & (parts >= depth) & (F.lit(n > 1) | (labels == 1)),
+            F.concat(F.substring_index(host, ".", -n), F.substring_index(path, "/", depth + 1) if depth else F.lit("")),
+        )
+        for n, depth in shapes
+    ]
+    return F.array_compact(F.array(*found)).cast("array<string>")
 
 
 def listed_captures(captures: DataFrame, events: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
@@ -58,21 +65,19 @@ def listed_captures(captures: DataFrame, events: DataFrame, url_col: str = "url"
     """
     captures = captures.drop("lists", "blocked")
     entries = list_intervals(events).groupBy("pattern").agg(F.collect_set(F.struct("list", "valid_from", "valid_to")).alias("entries"))
-    address = _address(F.col(url_col)).alias("_address")
-    known = captures.select(address).where("_address <> ''").distinct()
+    labels = F.regexp_count(F.substring_index("pattern", "/", 1), F.lit(r"\.")) + 1
+    # A pattern with many labels or parts is long itself, so there are few shapes however long the lists are.
+    shapes = sorted(map(tuple, entries.select(labels, F.regexp_count("pattern", F.lit("/"))).distinct().collect()))
+    rows = captures.select(F.struct(*(F.col(f"`{c}`") for c in captures.columns)).alias("row"), _address(F.col(url_col)).alias("address"))
+    known = rows.select("address").where("address <> ''").distinct()
     found = (
-        known.select("_address", F.explode(_lookups(F.col("_address"))).alias("pattern"))
+        known.select("address", F.explode(_lookups(F.col("address"), shapes)).alias("pattern"))
         .join(entries, "pattern")
-        .groupBy("_address")
-        .agg(F.flatten(F.collect_list("entries")).alias("_entries"))
+        .groupBy("address")
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
     )
-    at = F.col(time_col)
-    valid = F.filter("_entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
+    at = F.col("row")[time_col]
+    valid = F.filter("entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
     names = F.array_sort(F.array_distinct(F.transform(valid, lambda e: e["list"])))
-    return (
-        captures.withColumn("_address", address)
-        .join(found, "_address", "left")
-        .withColumn("lists", F.coalesce(names, F.array().cast("array<string>")))
-        .withColumn("blocked", F.size("lists") > 0)
-        .drop("_address", "_entries")
-    )
+    lists = F.coalesce(names, F.array().cast("array<string>")).alias("lists")
+    return rows.join(found, "address", "left").select("row.*", lists).withColumn("blocked", F.size("lists") > 0)

@@ -188,3 +188,18 @@ def test_entries_with_a_path_cover_subdomains(spark):
     captures = spark.createDataFrame([(i, x, datetime(2024, 1, 2)) for i, x in enumerate(urls)], "id int, url string, fetched_at timestamp")
     events = spark.createDataFrame([("ads", "example.com/ads", "add", datetime(2024, 1, 1))], "list string, pattern string, action string, at timestamp")
     assert sorted(r.id for r in listed_captures(captures, events).where("blocked").collect()) == [0, 1, 2]
+
+
+def test_long_addresses_take_little_time(spark):
+    deep, dotted = "http://a.example/" + "x/" * 200_000, "http://" + "b." * 200_000 + "example/y"
+    day = datetime(2024, 1, 2)
+    rows = [(1, deep, day, "own", "own"), (2, dotted, day, "own", "own"), (3, "http://localhost:80/", day, "own", "own")]
+    captures = spark.createDataFrame(rows, "id int, url string, fetched_at timestamp, address string, entries string")
+    patterns = ["a.example/x/x/x", "b.example", "other.example/" + "x/" * 90, "localhost", "example"]
+    events = spark.createDataFrame([("l", p, "add", datetime(2024, 1, 1)) for p in patterns], "list string, pattern string, action string, at timestamp")
+    began = time.time()
+    found = listed_captures(captures, events).collect()
+    assert {r.id: r.lists for r in found} == {1: ["l"], 2: ["l"], 3: ["l"]} and {r.address + r.entries for r in found} == {"ownown"}
+    assert time.time() - began < 20
+    assert [r.lists for r in listed_captures(captures, events.limit(0)).collect()] == [[], [], []]
+    assert listed_captures(captures.limit(0), events).collect() == []
