@@ -22,10 +22,11 @@ from sentencepiece import SentencePieceProcessor
 
 from stationstats.llm.words import mix, smaller_batches, text_buffer
 
-LONGEST_WORD = 40  # letters; longer runs are scored in stretches of this length
+LONGEST_WORD = 40  # letters; longer runs are worked on in stretches of this length
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _START = 0x2581  # the vocabulary's mark for the start of a word
 _FEW = 1e-9  # probability of a single letter that no piece covers
+_LIFT = 1e5  # factor for each letter of a long run, which keeps its probability within the range of a double
 
 
 @cache
@@ -89,7 +90,7 @@ class Pieces:
 
     @classmethod
     def of(cls, vocabulary: list[str]) -> Pieces:
-        usable = [p for p in vocabulary if p.lstrip("▁").isalpha() and p.lower() == p]
+        usable = [p for p in vocabulary if p.lstrip("▁").isalpha() and p.lower() == p and len(p) <= LONGEST_WORD]
         hashes = np.array([_piece_hash(np.array([ord(c) for c in p])) for p in usable], np.uint64)
         order = np.argsort(hashes)
         known = np.zeros(1 << 20, bool)
@@ -106,9 +107,12 @@ class Pieces:
 
 
 class Lattice:
-    """All segmentations of some distinct words, as steps ``(start, end, words, pieces)`` in letter order."""
+    """All segmentations of some distinct words, as steps ``(start, end, words, pieces)`` in letter order.
 
-    def __init__(self, codes: np.ndarray, first: np.ndarray, length: np.ndarray, pieces: Pieces) -> None:
+    With ``whole`` unset they are parts from inside of words, which no piece for the start of a word fits.
+    """
+
+    def __init__(self, codes: np.ndarray, first: np.ndarray, length: np.ndarray, pieces: Pieces, whole: bool = True) -> None:
         self.length = length
         values = _letters()[1]
         longest = int(length.max(initial=0))
@@ -129,16 +133,26 @@ class Lattice:
                     self.steps.append((start, end, rows, np.where(found < 0, len(pieces.hashes), found)))
                 else:
                     self.steps.append((start, end, rows[found >= 0], found[found >= 0]))
-                if start == 0:
+                if start == 0 and whole:
                     opening = pieces.find(mark + total[rows] * _BASE)
                     self.steps.append((0, end, rows[opening >= 0], opening[opening >= 0]))
 
-    def forward(self, chance: np.ndarray) -> np.ndarray:
+    def forward(self, chance: np.ndarray, lift: float = 1.0) -> np.ndarray:
         """Probability of reaching each letter of each word, per language: [letter, word, language]."""
         reach = np.zeros((int(self.length.max(initial=0)) + 1, len(self.length), chance.shape[1]))
         reach[0] = 1
         for start, end, rows, found in self.steps:
-            reach[end, rows] += reach[start, rows] * chance[found]
+            reach[end, rows] += reach[start, rows] * chance[found] * lift ** (end - start)
+        return reach
+
+    def onward(self, chance: np.ndarray, given: int, lift: float) -> np.ndarray:
+        """How the first ``given`` letters lead to the later ones: [letter, word, given letter, language]."""
+        reach = np.zeros((int(self.length.max(initial=0)) + 1, len(self.length), given, chance.shape[1]))
+        for k in range(given):
+            reach[k, :, k] = 1
+        for start, end, rows, found in self.steps:
+            if end >= given:
+                reach[end, rows] += reach[start, rows] * chance[found][:, None] * lift ** (end - start)
         return reach
 
     def expected(self, chance: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -164,20 +178,60 @@ class LanguageModel:
     pieces: Pieces
     chance: np.ndarray
 
+    def _words(self, codes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Logarithm of each word's probability, per language."""
+        where, codes_of = distinct_words(codes, first, end)
+        scores = np.zeros((len(where), len(self.languages)))
+        order = np.argsort((end - first)[where], kind="stable")
+        for at in range(0, len(where), 20_000):
+            own = where[order[at : at + 20_000]]
+            lattice = Lattice(codes, first[own], (end - first)[own], self.pieces)
+            scores[order[at : at + 20_000]] = np.log(lattice.forward(self.chance)[lattice.length, np.arange(len(own))] + 1e-300)
+        return scores[codes_of]
+
+    def _runs(self, codes: np.ndarray, first: np.ndarray, end: np.ndarray, later: np.ndarray, each: np.ndarray) -> None:
+        """Put the logarithm of each long run's probability into ``each``, in the place of its first stretch.
+
+        A piece can lie across two stretches, so a stretch takes over the
+        probabilities of reaching the last letters before it.
+        """
+        given, lifted = self.pieces.longest, np.log(_LIFT)
+        goes_on = np.zeros(len(first) + 1, bool)
+        goes_on[later] = True
+        for at in range(0, len(later), 200):
+            own = later[at : at + 200]
+            heads = own[~goes_on[own - 1]] - 1
+            opening = Lattice(codes, first[heads], (end - first)[heads], self.pieces).forward(self.chance, _LIFT)
+            begun = dict(zip(heads.tolist(), opening[LONGEST_WORD - given + 1 :].swapaxes(0, 1)))
+            lattice = Lattice(codes, first[own] - given + 1, (end - first)[own] + given - 1, self.pieces, whole=False)
+            onward = lattice.onward(self.chance, given, _LIFT)
+            for k, (stretch, length) in enumerate(zip(own.tolist(), lattice.length.tolist())):
+                if stretch - 1 in begun:
+                    head, state = stretch - 1, begun[stretch - 1]
+                    each[head] = -LONGEST_WORD * lifted
+                size = np.maximum(state.max(axis=0), 1e-300)
+                state = np.einsum("egl,gl->el", onward[length - given + 1 : length + 1, k], state / size)
+                each[head] += np.log(size) - (length - given + 1) * lifted
+                if not goes_on[stretch + 1]:
+                    each[head] += np.log(state[-1] + 1e-300)
+
+    def word_scores(self, codes: np.ndarray, first: np.ndarray, end: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of each word of :func:`letter_words`, per language; a long run's stands at its first stretch."""
+        each = np.zeros((len(first), len(self.languages)))
+        later = np.flatnonzero((first[1:] == end[:-1]) & (text[1:] == text[:-1])) + 1  # stretches that continue a run
+        alone = np.ones(len(first), bool)
+        alone[later] = alone[later - 1] = False
+        each[alone] = self._words(codes, first[alone], end[alone])
+        if len(later):
+            self._runs(codes, first, end, later, each)
+        return each
+
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         codes, first, end, text = letter_words(texts)
         count = np.bincount(text, minlength=len(texts))
         if not self.languages or not len(first):
             return ["und"] * len(texts), np.zeros(len(texts))
-        where, codes_of = distinct_words(codes, first, end)
-        scores = np.zeros((len(where), len(self.languages)))
-        by_length = where[np.argsort((end - first)[where], kind="stable")]
-        place = np.argsort(np.argsort((end - first)[where], kind="stable"))
-        for at in range(0, len(where), 20_000):
-            own = by_length[at : at + 20_000]
-            lattice = Lattice(codes, first[own], (end - first)[own], self.pieces)
-            scores[at : at + 20_000] = np.log(lattice.forward(self.chance)[lattice.length, np.arange(len(own))] + 1e-300)
-        each = scores[place][codes_of]
+        each = self.word_scores(codes, first, end, text)
         total = np.stack([np.bincount(text, each[:, k], len(texts)) for k in range(len(self.languages))], axis=1)
         # How sure ten average words of the text make it: whole texts would all come out as 1.
         total = total / np.maximum(count, 1)[:, None] * np.minimum(count, 10)[:, None]

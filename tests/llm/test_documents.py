@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationstats.llm.contamination import contamination
-from stationstats.llm.language import Lattice, Pieces, fit_languages, letter_words, vocabulary, with_language
+from stationstats.llm.language import LanguageModel, Lattice, Pieces, fit_languages, letter_words, vocabulary, with_language
 from stationstats.llm.near_duplicates import Similarity, near_duplicates
 from stationstats.llm.packing import near_equal, pack_lengths, packed
 from stationstats.llm.quality import fit_quality, quality_scores
@@ -146,6 +146,27 @@ def test_long_pieces_count_in_segmentations():
     assert reach[len(word), 0, 0] == 0.5 + 0.5 + 0.5 ** len(word)
 
 
+def test_long_runs_of_letters_count_all_segmentations():
+    pieces = Pieces.of(["a", "b", "ab", "ba", "abba", "▁a", "▁ab", "bab" * 4])
+    chance = np.array([[rng.uniform(0.01, 0.2) for _ in range(2)] for _ in range(len(pieces.hashes) + 1)])
+    model = LanguageModel(["x", "y"], pieces, chance)
+    known = {"a": 0, "b": 1, "ab": 2, "ba": 3, "abba": 4, "▁a": 5, "▁ab": 6, "bab" * 4: 7}
+    share = {piece: chance[np.flatnonzero(pieces.order == k)[0]] for piece, k in known.items()}
+    texts = ["".join(rng.choice(["a", "b", "c", "bab" * 4]) for _ in range(n)) for n in (3, 25, 60, 90, 800)]
+    codes, first, end, text = letter_words(pa.array([texts[0], None, *texts[1:], "ab ba"]))
+    scores = model.word_scores(codes, first, end, text)
+    for number, word in zip((0, 2, 3, 4, 5), texts):
+        reach = [np.ones(2)]  # scaled by 2 for each letter
+        for stop in range(1, len(word) + 1):
+            total = np.zeros(2)
+            for start in range(max(0, stop - 12), stop):
+                part = word[start:stop]
+                pieces_here = [share.get(part, chance[-1] if len(part) == 1 else 0)] + ([share.get("▁" + part, 0)] if not start else [])
+                total = total + reach[start] * sum(pieces_here) * 2.0 ** len(part)
+            reach.append(total)
+        assert np.allclose(scores[text == number].sum(axis=0), np.log(reach[-1]) - len(word) * np.log(2))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id bigint, text string")
