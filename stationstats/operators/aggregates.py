@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.functions.numbers import exact_mean, truncated_mean
@@ -38,19 +38,34 @@ def summarize(obs: DataFrame, keys: Sequence[str] = STATION, total_type: str = "
     Sums are 64-bit as they are stored; ``total_type="decimal(38,0)"`` gives
     sums that hold any number of 64-bit values.
     """
-    element = F.col("element")
-    value = F.col("value") if total_type == "bigint" else F.col("value").cast("decimal(20,0)")
-    tmin = F.when(element == "TMIN", value)
-    tmax = F.when(element == "TMAX", value)
+    total = _total if total_type == "bigint" else _wide_total
+    tmin, tmax = (F.when(F.col("element") == name, F.col("value")) for name in ("TMIN", "TMAX"))
     totals = obs.groupBy(*keys).agg(
-        F.coalesce(F.sum(tmin), F.lit(0)).cast(total_type).alias("tmin_sum"),
+        total(tmin).cast(total_type).alias("tmin_sum"),
         F.count(tmin).alias("tmin_count"),
-        F.coalesce(F.sum(tmax), F.lit(0)).cast(total_type).alias("tmax_sum"),
+        total(tmax).cast(total_type).alias("tmax_sum"),
         F.count(tmax).alias("tmax_count"),
     )
     return totals.where((F.col("tmin_count") + F.col("tmax_count")) > 0)
 
 
+def _total(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _wide_total(value: Column) -> Column:
+    """The sum of up to four trillion 64-bit values, as a decimal.
+
+    A sum of decimals makes an object for every row. Three sums of 64-bit
+    numbers, one for each third of the values' bits, stay in the row buffer and
+    are put together once for each group.
+    """
+    third = (1 << 21) - 1
+    low, middle, high = value.bitwiseAND(third), F.shiftright(value, 21).bitwiseAND(third), F.shiftright(value, 42)
+    parts = ((high, 1 << 42), (middle, 1 << 21), (low, 1))
+    return sum(_total(part).cast("decimal(20,0)") * F.lit(size).cast("decimal(15,0)") for part, size in parts)
+
+
 def merge_summaries(*summaries: DataFrame, keys: Sequence[str] = STATION_YEAR) -> DataFrame:
     """Add summaries field by field, one row per key.
 

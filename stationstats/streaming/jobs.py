@@ -156,8 +156,12 @@ def summary_table_stream(
 
 def _report_writer(reports: str, render: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def on_batch(totals: DataFrame, batch_id: int) -> None:
-        report = order_report(render(totals), partitions=None)
-        report.select("line").write.mode("overwrite").text(f"{reports}/{REPORT_BATCH}={int(batch_id)}")
+        totals.persist()  # ranges are laid out from a sample, so the totals are read twice
+        try:
+            report = order_report(render(totals), partitions=None)
+            report.select("line").write.mode("overwrite").text(f"{reports}/{REPORT_BATCH}={int(batch_id)}")
+        finally:
+            totals.unpersist()
 
     return on_batch
 
