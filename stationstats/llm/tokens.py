@@ -7,7 +7,6 @@ found before that, in exactly their own spelling.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 from itertools import chain
@@ -19,8 +18,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from stationstats.llm.words import SPACED, hashed_words, text_buffer
 
-CACHED_PIECES = 250_000
-CACHED_WORDS = 1_000_000
+CACHED_PIECES = 100_000
+CACHED_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -109,9 +108,3 @@ class WordTokenizer:
         ends = np.cumsum(each)
         out = self._ids[np.repeat(starts[codes] - (ends - each), each) + np.arange(ends[-1])]
         return out, np.concatenate([[0], ends])[at]
-
-
-@functools.lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of ``path``; tasks that follow each other in a worker share the words it remembers."""
-    return WordTokenizer(path)
