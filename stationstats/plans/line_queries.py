@@ -25,6 +25,7 @@ from stationstats.operators import (
     union_observations as union_of,
     with_file_year as add_file_year,
 )
+from stationstats.operators.inventory import station_inventory as inventory_of
 from stationstats.plans import sql
 from stationstats.plans.feed_queries import feed_readings
 from stationstats.plans.jobs import (
@@ -290,3 +291,20 @@ def station_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.regr_slope("mean_tmin", F.col("year").cast("double")).alias("tmin_trend"),
         F.regr_slope("mean_tmax", F.col("year").cast("double")).alias("tmax_trend"),
     )
+
+
+def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each station measured and how completely: period, days covered and longest gap per element."""
+    return inventory_of(obs_lines(spark, tables_dir).select("line"))
+
+
+STATION_INVENTORY_SQL = f"""WITH {sql.PARSED_LINES_CTE}, texts AS (
+    SELECT station_id, element, {sql.trimmed("string_split(line, ',')[2]")} AS day FROM parsed WHERE NOT malformed
+), days AS (
+    SELECT DISTINCT station_id, element, TRY_CAST(substr(day, 1, 4) || '-' || substr(day, 5, 2) || '-' || substr(day, 7, 2) AS DATE) AS date
+    FROM texts WHERE regexp_full_match(day, '[0-9]{{8}}')
+), gaps AS (
+    SELECT *, date - lag(date) OVER (PARTITION BY station_id, element ORDER BY date) - 1 AS gap FROM days WHERE date IS NOT NULL
+)
+SELECT station_id, element, min(date) AS first_date, max(date) AS last_date, count(*) AS days, CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM gaps GROUP BY station_id, element"""
