@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationstats.llm.hot_keys import looked_up
 from stationstats.sources.storage import work_dir
 
 
@@ -29,21 +30,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     link table never grows, and the number of turns grows with the logarithm of
     the number of nodes. Links with a null end are ignored, repeated links and
     links of a node with itself change nothing; without links the result is empty.
+    The links of a node that has very many are shared out among tasks.
     """
     edges = stored(
         links.where("a is not null and b is not null and a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    if edges.isEmpty():
+    total = edges.count()
+    if not total:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     mark = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("n"))
+        large = looked_up(both.where("b > a"), least, "a", "b", 2 * total).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        small = looked_up(large, least, "a", "b", total).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = small.union(least.select("a", "low")).distinct()
         del both, least, large, small  # their shuffle files can go once the new links are stored
         edges = stored(edges)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import stored
+from stationstats.llm.hot_keys import looked_up
 from stationstats.llm.key_filter import key_bits, may_hold
 from stationstats.llm.words import ALPHANUMERIC, gram_hashes, hashed_words, mix, smaller_batches
 
@@ -139,12 +140,22 @@ def _passages(window: int):
                 end[long] = np.where(agree, place[long] + GRAM + after, first[long])
             found = end > first
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(5), pa.array(first), pa.array(end - 1)], ["row", "item", "first", "last"]
+                [batch.column(0), batch.column(5), pa.array(first), pa.array(end - 1)], ["row", "context", "first", "last"]
             ).filter(pa.array(found))
 
     return rows
 
 
+def _named(passages: DataFrame, known: DataFrame, total: int) -> DataFrame:
+    """``row, items`` for each document with passages; documents with the same passages share one look-up of their items."""
+    found = passages.groupBy("row").agg(F.sort_array(F.collect_set("context")).alias("contexts"))
+    found = found.withColumn("passages", F.xxhash64("contexts"))
+    different = found.groupBy("passages").agg(F.count("*").alias("n"), F.first("contexts").alias("contexts"))
+    items = different.select("passages", "n", F.explode("contexts").alias("context")).join(known.select("context", "item").distinct(), "context")
+    items = items.groupBy("passages", "n").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return looked_up(found.select("row", "passages"), items, "passages", "row", total).select("row", "items")
+
+
 def contamination(
     docs: DataFrame, items: DataFrame, window: int = 10,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
@@ -163,7 +174,7 @@ def contamination(
     known = stored(
         _item_grams(
             items.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), F.col(item_text_col).cast("string")), window
-        )
+        ).withColumn("context", F.xxhash64("gram", "size", "near"))
     )
     shorts = sorted(r[0] for r in known.where(F.col("size") < window).select("size").distinct().collect())
     bits = spark.sparkContext.broadcast(key_bits(known, F.col("gram")))
@@ -175,14 +186,16 @@ def contamination(
         )
     )
     hits = scanned.where(F.size("hits") > 0).select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
+    # Items that agree around a gram are compared as one; what they are called comes in afterwards.
+    contexts = known.select("gram", "size", "context", F.col("near").alias("item_near")).distinct()
     passages = stored(
-        hits.join(known.withColumnRenamed("near", "item_near"), ["gram", "size"])
-        .select("row", "place", "size", "near", "item_near", "item")
-        .mapInArrow(_passages(window), "row bigint, item string, first bigint, last bigint")
+        hits.join(contexts, ["gram", "size"])
+        .select("row", "place", "size", "near", "item_near", "context")
+        .mapInArrow(_passages(window), "row bigint, context bigint, first bigint, last bigint")
     )
     words = passages.select("row", "first", "last").distinct()
     words = words.select("row", F.explode(F.sequence("first", "last")).alias("place")).distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
-    named = passages.select("row", "item").distinct().groupBy("row").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    named = _named(passages, known, scanned.count())
     none = F.array().cast("array<string>")
     return (
         scanned.select("row", "doc_id", "n_words")

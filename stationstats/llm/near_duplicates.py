@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import connected_components, stored
+from stationstats.llm.hot_keys import looked_up
 from stationstats.llm.key_filter import may_match
 from stationstats.llm.words import SPACED, gram_hashes, hashed_words, mix, smaller_batches
 
@@ -88,15 +89,16 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = F.col(text_col).cast("string")
-    return docs.select(F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    doc, text = F.col(id_col).cast("bigint"), F.col(text_col).cast("string")
+    return docs.select(doc.alias("doc"), F.xxhash64(doc, text).alias("text_key"), text.alias("text"))
 
 
 def shingled(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc, text_key, n_shingles, id, signature`` for each row of ``docs``.
 
     ``id`` is a hash of the shingle set, so equal sets share it; it and the
-    signature are null for texts without words. ``text_key`` is a hash of the text.
+    signature are null for texts without words. ``text_key`` is a hash of the document's id and text, so that one of many
+    copies can be fetched without the others.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,8 +318,10 @@ def near_duplicates(
     texts = _texts(docs, id_col, text_col)
     sets = stored(shingled(docs, like, id_col, text_col))
     classes = sets.where("id is not null").groupBy("id").agg(
-        F.min("doc").alias("first_doc"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature")
+        F.min("doc").alias("first_doc"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature"),
+        F.count("*").alias("n"),
     )
+    total = sets.count()
     planted = _planted(classes, like).repartition("region").sortWithinPartitions("region", "place")
     found = stored(planted.mapInArrow(_neighbours(like), _FOUND))
     text_keys = classes.select("id", "text_key")
@@ -328,11 +332,11 @@ def near_duplicates(
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(more))
     named = groups.join(classes.select(F.col("id").alias("node"), "first_doc"), "node")
-    leaders = named.groupBy("component").agg(F.min("first_doc").alias("leader"))
-    leaders = named.join(leaders, "component").select(F.col("node").alias("id"), "leader")
-    labels = classes.select("id", "first_doc").join(leaders, "id", "left")
-    labels = labels.select("id", F.coalesce("leader", "first_doc").alias("component_id"))
-    rows = sets.where("id is not null").join(labels, "id").select("doc", "n_shingles", "component_id")
+    leaders = named.groupBy("component").agg(F.min("first_doc").alias("leader"), F.count("*").alias("n"))
+    leaders = looked_up(named, leaders, "component", "node", total).select(F.col("node").alias("id"), "leader")
+    labels = classes.select("id", "first_doc", "n").join(leaders, "id", "left")
+    labels = labels.select("id", "n", F.coalesce("leader", "first_doc").alias("component_id"))
+    rows = looked_up(sets.where("id is not null"), labels, "id", "doc", total).select("doc", "n_shingles", "component_id")
     alone = sets.where("id is null").select("doc", "n_shingles", F.col("doc").alias("component_id"))
     return rows.union(alone).select(
         F.col("doc").alias("doc_id"), "n_shingles", "component_id",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.components import connected_components, stored
+from stationstats.llm.hot_keys import looked_up
 
 
 @dataclass(frozen=True)
@@ -150,20 +151,22 @@ def near_vectors(
         sided.groupBy("tbl", "code", "i", "j").applyInArrow(_compare(how.cosine), "id bigint, n bigint, low bigint")
     )
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("n").alias("n"))
+    counts = found.groupBy("id").agg(F.sum("n").alias("others"))
+    total = vectors.count()
     named = groups.join(classes.select(F.col("key").alias("node"), "first"), "node")
-    leaders = named.join(named.groupBy("component").agg(F.min("first").alias("leader")), "component")
+    leaders = named.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("n"))
+    leaders = looked_up(named, leaders, "component", "node", total)
     labels = (
         classes.select(F.col("key").alias("id"), "first", "copies")
         .join(counts, "id", "left")
         .join(leaders.select(F.col("node").alias("id"), "leader"), "id", "left")
         .select(
-            F.col("id").alias("key"),
-            (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+            F.col("id").alias("key"), F.col("copies").alias("n"),
+            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
             F.coalesce("leader", "first").alias("component_id"),
         )
     )
-    linked = good.select("doc", "key").join(labels, "key").select("doc", "n_links", "component_id")
+    linked = looked_up(good.select("doc", "key"), labels, "key", "doc", total).select("doc", "n_links", "component_id")
     alone = rows.where("vector is null").select("doc", F.lit(0).cast("bigint").alias("n_links"), F.col("doc").alias("component_id"))
     return linked.union(alone).select(
         F.col("doc").alias("vec_id"), "n_links", "component_id",
