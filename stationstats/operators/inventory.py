@@ -31,8 +31,9 @@ def station_inventory(lines: DataFrame, line_col: str = "line") -> DataFrame:
     split = lines.select(F.explode(F.array(line_fields(line_col, 5))).alias("fields"))
     fields, element = F.col("fields"), field(F.col("fields"), 2)
     read = (F.size(fields) >= 3) & (~element.isin(*TEMPERATURE_ELEMENTS) | signed_long(field(fields, 3)).isNotNull())
-    dated = split.where(read).select(field(fields, 0).alias("station_id"), element.alias("element"), _line_date(field(fields, 1)).alias("date"))
-    days = dated.where("date is not null").distinct()
+    texts = split.where(read).select(field(fields, 0).alias("station_id"), element.alias("element"), field(fields, 1).alias("day"))
+    # A date has one spelling, so repeated days can go before the text becomes a date.
+    days = texts.distinct().select("station_id", "element", _line_date(F.col("day")).alias("date")).where("date is not null")
     before = F.lag("date").over(Window.partitionBy("station_id", "element").orderBy("date"))
     return days.withColumn("gap", F.datediff("date", before) - 1).groupBy("station_id", "element").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),

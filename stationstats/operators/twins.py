@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationstats.sources.storage import work_dir
+
 PRINT = ("obs_date", "element", "value")
 CLUES = 3  # rare prints that two stations must share to be compared
 _SHARES = 16  # steps into which prints of about the same rarity are dealt
@@ -32,7 +34,10 @@ def duplicate_stations(readings: DataFrame, min_shared: int = 5, min_similarity:
     prints = readings.where("obs_date is not null").select("station_id", *PRINT).distinct()
     rarity = prints.groupBy(*PRINT).agg(F.count("*").alias("stations"))
     step = F.floor(F.log2("stations")) * _SHARES + F.pmod(F.xxhash64(*PRINT), F.lit(_SHARES))
-    placed = prints.join(rarity.select(*PRINT, "stations", step.alias("step")), [*PRINT])
+    work_dir(readings.sparkSession)
+    # Everything below starts from this table, so it is computed once.
+    placed = prints.join(rarity.select(*PRINT, "stations", step.alias("step")), [*PRINT]).checkpoint()
+    shared = placed.where("stations > 1").select("station_id", *PRINT)
 
     # A station has a few hundred steps at most, however many prints it has.
     station = Window.partitionBy("station_id")
@@ -49,8 +54,8 @@ def duplicate_stations(readings: DataFrame, min_shared: int = 5, min_similarity:
     met = left.join(right, [*PRINT]).where((F.col("station_a") < F.col("station_b")) & alike)
     pairs = met.groupBy("station_a", "station_b", "size_a", "size_b").agg(F.count("*").alias("met")).where(F.col("met") >= clues)
 
-    both = pairs.join(prints.withColumnRenamed("station_id", "station_a"), "station_a").join(
-        prints.withColumnRenamed("station_id", "station_b"), ["station_b", *PRINT]
+    both = pairs.join(shared.withColumnRenamed("station_id", "station_a"), "station_a").join(
+        shared.withColumnRenamed("station_id", "station_b"), ["station_b", *PRINT]
     )
     found = both.groupBy("station_a", "station_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
