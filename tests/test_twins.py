@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from stationstats.operators.twins import duplicate_stations
+from stationstats.operators.twins import close_pairs, duplicate_stations, placed_prints
 
 READINGS = "station_id string, obs_date date, element string, value bigint"
 START = dt.date(2020, 1, 1)
@@ -45,6 +45,17 @@ def test_pairs_equal_a_comparison_of_all(spark, seed, min_shared, min_similarity
     assert set(map(tuple, found)) == expected
 
 
+def test_strangers_with_many_common_prints_are_not_compared(spark):
+    """Each holds a quarter of the same 800 prints, so any two share about 50, but far from half of all."""
+    rng = random.Random(5)
+    every = [(START + dt.timedelta(day), "TMIN", value) for day in range(40) for value in range(20)]
+    stations = {f"s{k:02}": set(rng.sample(every, 200)) for k in range(12)}
+    stations["s00X"] = set(sorted(stations["s00"])[:160])
+    rows = [(s, *x) for s, own in stations.items() for x in sorted(own)]
+    pairs = close_pairs(placed_prints(spark.createDataFrame(rows, READINGS)), 5, 0.5).collect()
+    assert [(x.station_a, x.station_b) for x in pairs] == [("s00", "s00X")]
+
+
 def test_no_readings_and_no_dates(spark):
     assert duplicate_stations(spark.createDataFrame([], READINGS)).collect() == []
     undated = [(s, None, "TMIN", k) for s in "ab" for k in range(9)]
