@@ -44,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("n"))
-        large = looked_up(both.where("b > a"), least, "a", "b", 2 * total).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = looked_up(both.where("b > a"), least, "a", "b", 2 * total).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = stored(large.distinct())  # it is read five times below; the driver would plan and run it for each
         least = large.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
         small = looked_up(large, least, "a", "b", total).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = small.union(least.select("a", "low")).distinct()

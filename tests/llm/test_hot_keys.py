@@ -70,3 +70,11 @@ def test_a_passage_in_many_items_and_documents(spark):
         short = r.doc_id % 3 == 0 and r.doc_id >= 0
         assert (r.n_hit, r["items"]) == ((0, []) if r.doc_id < 0 else (14 + 4 * short, shared + ["z"] * short))
     assert len(found) == 601
+
+
+def test_the_last_step_does_not_repeat_the_earlier_ones(spark):
+    """The driver plans and keeps every exchange of a plan, so steps read stored tables instead of each other's plans."""
+    words = [f"w{k}" for k in range(60)]
+    rows = [(k, " ".join(words if k < 3 else words[k : k + 20])) for k in range(9)]
+    plan = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") <= 6
