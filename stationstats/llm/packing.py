@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationstats.llm.tokens import WordTokenizer
-from stationstats.llm.words import smaller_batches
+from stationstats.llm.words import SLICE_BYTES, smaller_batches
 
 GROUP = 512  # full sequences' worth of tokens that are packed together
 
@@ -31,16 +31,23 @@ def near_equal(sizes: list[int], ways: int) -> list[list[int]]:
     """Deal items into ``ways`` lists of nearly equal total size; the lists hold item numbers."""
     if ways == 1 or not sizes:
         return [list(range(len(sizes)))] + [[] for _ in range(ways - 1)]
-    parts: list[tuple[int, int, np.ndarray, np.ndarray]] = []
     left, right = [-1] * len(sizes), [-1] * len(sizes)  # node k < len(sizes) is item k, later ones join two nodes
-    for k, size in enumerate(sizes):
+    parts = [(-size, k) for k, size in enumerate(sizes)]
+    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # load and node of each sequence, by the part's number
+
+    def taken() -> tuple[np.ndarray, np.ndarray]:
+        """The most uneven part; that of a single item is laid out only now, since there can be very many."""
+        size, k = heapq.heappop(parts)
+        if k in merged:
+            return merged.pop(k)
         load, node = np.zeros(ways, np.int64), np.full(ways, -1, np.int64)
-        load[-1], node[-1] = size, k
-        parts.append((-size, k, load, node))
+        load[-1], node[-1] = -size, k
+        return load, node
+
     heapq.heapify(parts)
     turn = len(sizes)
     while len(parts) > 1:
-        (_, _, load, node), (_, _, other, more) = heapq.heappop(parts), heapq.heappop(parts)
+        (load, node), (other, more) = taken(), taken()
         load, more = load + other[::-1], more[::-1]
         node = np.where(node < 0, more, node), np.where(node < 0, -1, more)
         both = np.flatnonzero(node[1] >= 0)
@@ -49,10 +56,11 @@ def near_equal(sizes: list[int], ways: int) -> list[list[int]]:
         node[0][both] = np.arange(len(left) - len(both), len(left))
         order = np.argsort(load, kind="stable")
         load, node = load[order] - load[order[0]], node[0][order]
-        heapq.heappush(parts, (-int(load[-1]), turn, load, node))
+        heapq.heappush(parts, (-int(load[-1]), turn))
+        merged[turn] = load, node
         turn += 1
     out = []
-    for top in parts[0][3].tolist():
+    for top in taken()[1].tolist():
         items, open_nodes = [], [top]
         while open_nodes:
             k = open_nodes.pop()
@@ -129,10 +137,11 @@ def packed(
             columns = list(zip(*out))
             arrays = [pa.array(x, pa.int64()) for x in columns[:7]]
             if with_ids:
-                arrays.append(pa.array([x.astype(np.int32) for x in columns[7]], pa.list_(pa.int32())))
+                ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+                arrays.append(pa.ListArray.from_arrays(ends, np.concatenate(columns[7]).view(np.int32)))
             return pa.RecordBatch.from_arrays(arrays, names)
 
-        for batch in smaller_batches(batches, 1):
+        for batch in smaller_batches(batches, 1, SLICE_BYTES):
             ids, at = encoder.encode(batch.column(1))
             for doc, first, end in zip(batch.column(0).to_pylist(), at[:-1].tolist(), at[1:].tolist()):
                 waiting.append((doc, np.append(ids[first:end], np.uint32(end_id))))
@@ -140,6 +149,7 @@ def packed(
                 if tokens >= GROUP * capacity:
                     yield pack()
                     waiting, tokens = [], 0
+            del batch, ids  # else they stay while the next ones are read
         if waiting:
             yield pack()
 

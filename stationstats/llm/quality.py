@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationstats.llm.words import SPACED_CASED, gram_hashes, hashed_words, mix, smaller_batches, text_buffer
+from stationstats.llm.words import SLICE_BYTES, SPACED_CASED, gram_hashes, hashed_words, mix, smaller_batches, text_buffer
 
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"'\"()-", b"#$%&*+=@^_~", b"|<>[]{}/\\", b"\n"]
 FEATURES = len(_CLASSES) + 5
@@ -101,7 +101,7 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in smaller_batches(batches, 1):
+    for batch in smaller_batches(batches, 1, SLICE_BYTES):
         rows = pa.array(list(text_features(batch.column(1))), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["good", "features"])
 
@@ -153,7 +153,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, text_col: str = "text")
     at = docs.columns.index(text_col)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in smaller_batches(batches, at):
+        for batch in smaller_batches(batches, at, SLICE_BYTES):
             scores = pa.array(model.scores(text_features(batch.column(at))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
 

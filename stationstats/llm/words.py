@@ -69,7 +69,11 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def smaller_batches(batches, column: int, size: int = 4 << 20):
-    """The same rows in record batches whose texts in ``column`` take about ``size`` bytes, one text at least."""
+    """The same rows in record batches whose texts in ``column`` take about ``size`` bytes, one text at least.
+
+    Python workers outlive their tasks, so the room of a batch that has been
+    worked on goes back to the system; Arrow would keep it for later batches.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -81,6 +85,8 @@ def smaller_batches(batches, column: int, size: int = 4 << 20):
             end = max(at + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(at, end - at)
             at = end
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def _slices(raw: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,7 @@ from stationstats.llm.language import LanguageModel, Lattice, Pieces, fit_langua
 from stationstats.llm.near_duplicates import Similarity, near_duplicates
 from stationstats.llm.packing import near_equal, pack_lengths, packed
 from stationstats.llm.quality import fit_quality, quality_scores
+from stationstats.llm.words import smaller_batches
 
 SCHEMA = "doc_id bigint, text string, lang string, row string"
 rng = random.Random(5)
@@ -167,6 +169,31 @@ def test_long_runs_of_letters_count_all_segmentations():
         assert np.allclose(scores[text == number].sum(axis=0), np.log(reach[-1]) - len(word) * np.log(2))
 
 
+def test_dealing_many_short_items_takes_little_memory():
+    sizes = [20 + k % 7 for k in range(3000)]
+    tracemalloc.start()
+    bins = near_equal(sizes, 512)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(i for items in bins for i in items) == list(range(3000))
+    assert peak < 8e6  # an array of 512 numbers for each item would take 12 MB, and there are two
+
+
+def test_a_batch_is_gone_before_the_next_is_read():
+    held = []
+
+    def batches():
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.RecordBatch.from_arrays([pa.array(["word " * 1000] * 1000)], ["text"])
+
+    before = pa.total_allocated_bytes()
+    for part in smaller_batches(batches(), 0, 1 << 20):
+        assert part.num_rows
+        del part
+    assert len(held) == 3 and max(held) < 1e6
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id bigint, text string")
